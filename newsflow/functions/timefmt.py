@@ -1,7 +1,8 @@
 """RFC 3339 timestamps as built-in column expressions.
 
 Messages carry times such as ``2026-03-01T20:00:19.757669-04:00``: a full date
-and time, an optional fraction of any length, and ``Z`` or a numeric offset.
+and time, an optional fraction of up to nine digits, and ``Z`` or a numeric
+offset.
 Bare dates and other shapes are not RFC 3339 and do not parse. Parsed times are
 instants rounded half up to the microsecond. Every step is independent of the
 session time zone.
@@ -12,8 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-RFC3339 = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})"
-           r"(?:\.([0-9]+))?(Z|([+-])([0-9]{2}):([0-9]{2}))$")
+# Shape of an RFC 3339 date-time: upper-case T and Z, up to nine fraction digits.
+RFC3339 = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?"
+           r"(Z|[+-][0-9]{2}:[0-9]{2})$")
+# Parse pattern; the optional section takes one to nine fraction digits and
+# the field resolver rejects impossible dates, hour 24, second 60 and offsets
+# of a day or more.
+RFC3339_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
+# A seventh fraction digit of 5 or more rounds the truncated microsecond up.
+_ROUND_UP = r"\.[0-9]{6}[5-9]"
 
 # Zero time of Go's time.Time, which the scraper writes for times never set.
 ZERO_TIME = "0001-01-01T00:00:00Z"
@@ -22,32 +30,19 @@ ZERO_TIME = "0001-01-01T00:00:00Z"
 JSON_TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
-def _part(s: Column, i: int) -> Column:
-    return F.regexp_extract(s, RFC3339, i)
+def rfc3339_to_timestamp(s: Column) -> Column:
+    """Parse an RFC 3339 string to TIMESTAMP, rounded half up to the microsecond.
+
+    NULL when ``s`` is not an RFC 3339 date-time with valid fields.
+    """
+    parsed = F.try_to_timestamp(s, F.lit(RFC3339_PATTERN))
+    bump = F.when(s.rlike(_ROUND_UP), F.lit(1)).otherwise(F.lit(0))
+    return F.when(s.rlike(RFC3339), F.timestamp_micros(F.unix_micros(parsed) + bump))
 
 
 def rfc3339_valid(s: Column) -> Column:
     """True when ``s`` is an RFC 3339 date-time with valid field ranges."""
-    return s.rlike(RFC3339) & rfc3339_to_timestamp(s).isNotNull()
-
-
-def rfc3339_to_timestamp(s: Column) -> Column:
-    """Parse an RFC 3339 string to TIMESTAMP; NULL when it is not one."""
-    ints = [_part(s, i).cast("int") for i in range(1, 7)]
-    year, month, day, hour, minute, sec = ints
-    frac = F.rpad(F.substring(_part(s, 7), 1, 9), 9, "0")
-    nanos = F.when(_part(s, 7) == "", F.lit(0)).otherwise(frac.cast("long"))
-    off_sign = F.when(_part(s, 9) == "-", F.lit(-1)).otherwise(F.lit(1))
-    off_h, off_m = _part(s, 10), _part(s, 11)
-    off_minutes = F.when(_part(s, 8) == "Z", F.lit(0)).otherwise(
-        off_sign * (off_h.cast("int") * 60 + off_m.cast("int")))
-    fields_ok = (hour < 24) & (minute < 60) & (sec < 60) & (
-        (_part(s, 8) == "Z") | ((off_h.cast("int") < 24) & (off_m.cast("int") < 60)))
-    base = F.try_make_timestamp(year, month, day, hour, minute, sec.cast("decimal(8,6)"),
-                                F.lit("UTC"))
-    micros = (F.unix_micros(base) + F.floor((nanos + 500) / 1000).cast("long")
-              - off_minutes.cast("long") * 60_000_000)
-    return F.when(s.rlike(RFC3339) & fields_ok & base.isNotNull(), F.timestamp_micros(micros))
+    return rfc3339_to_timestamp(s).isNotNull()
 
 
 def zero_time() -> Column:

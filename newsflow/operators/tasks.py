@@ -21,15 +21,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.functions.timefmt import (JSON_TIME_OPTIONS, ZERO_TIME, rfc3339_to_timestamp,
-                                        rfc3339_valid, zero_time)
+from newsflow.functions.timefmt import JSON_TIME_OPTIONS, ZERO_TIME, rfc3339_to_timestamp, zero_time
 from newsflow.session import ensure_settings
 
 CONSUME_QUEUE = "task:consume"
 INTEGER_KINDS = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
-ARTICLE_TEXT_FIELDS = {"title": "Title", "url": "URL", "text": "Text", "site_name": "SiteName",
-                       "article_symbol": "symbol"}
-ARTICLE_TIME_FIELDS = {"scraped_at": "scraped_at", "article_created_at": "created_at"}
 
 
 def _object(v: Column) -> Column:
@@ -37,51 +33,45 @@ def _object(v: Column) -> Column:
     return F.try_variant_get(v, "$", "map<string,variant>")
 
 
-def _get_ci(m: Column, name: str) -> Column:
+def _lower_keys(m: Column) -> Column:
+    return F.transform(F.map_keys(m), lambda k: F.lower(k))
+
+
+def _get_ci(m: Column, lower_keys: Column, name: str) -> Column:
     """Value of key ``name`` in map ``m``, matching the key case-insensitively.
 
-    When several spellings are present the greatest key in byte order wins,
-    which is the one Go's decoder assigns last after its sorted re-encoding.
+    ``lower_keys`` is ``m``'s keys lower-cased, in key order. When several
+    spellings are present the greatest key in byte order wins, which is the
+    one Go's decoder assigns last after its sorted re-encoding.
     """
-    key = F.array_max(F.filter(F.map_keys(m), lambda k: F.lower(k) == name.lower()))
-    return F.when(key.isNotNull(), F.try_element_at(m, key))
+    from_end = F.array_position(F.reverse(lower_keys), F.lit(name.lower()))
+    index = F.size(lower_keys) - from_end + 1
+    return F.when(from_end > 0, F.element_at(F.map_values(m), index.cast("int")))
 
 
 def _get(m: Column, name: str) -> Column:
     return F.try_element_at(m, F.lit(name))
 
 
-def _kind(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
-
 def _is_null(v: Column) -> Column:
     return F.coalesce(F.is_variant_null(v), F.lit(False))
 
 
-def _absent_or(v: Column, ok: Column) -> Column:
-    return v.isNull() | _is_null(v) | F.coalesce(ok, F.lit(False))
-
-
-def _is_string(v: Column) -> Column:
-    return _kind(v) == "STRING"
-
-
-def _as_string(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "string")
-
-
-def _param_text(v: Column) -> Column:
-    """A params value as Go's %v formats it: strings as is, null as <nil>."""
-    return F.when(_is_null(v), F.lit("<nil>")).otherwise(_as_string(v))
+def _kind(v: Column) -> Column:
+    """JSON type of a variant value: OBJECT<...>, STRING, BIGINT, VOID, ...; NULL if absent."""
+    return F.schema_of_variant(v)
 
 
-def _text_field(v: Column) -> Column:
-    return F.when(_is_string(v), _as_string(v)).otherwise(F.lit(""))
+def _string(v: Column, kind: Column) -> Column:
+    return F.when(kind == "STRING", F.try_variant_get(v, "$", "string"))
 
 
-def _time_ok(v: Column) -> Column:
-    return _absent_or(v, _is_string(v) & rfc3339_valid(_as_string(v)))
+ENVELOPE_KEYS = ["type", "created_at", "id", "priority", "params"]
+ARTICLE_KEYS = {"title": "title", "url": "url", "text": "text", "site_name": "sitename",
+                "article_symbol": "symbol", "scraped_at": "scraped_at",
+                "article_created_at": "created_at"}
+TEXT_FIELDS = ["title", "url", "text", "site_name", "article_symbol"]
+TIME_FIELDS = ["scraped_at", "article_created_at"]
 
 
 def decode_messages(tasks: DataFrame) -> DataFrame:
@@ -90,63 +80,80 @@ def decode_messages(tasks: DataFrame) -> DataFrame:
     Returns seq, queue, payload, reject_reason, symbol, source, title, url,
     text, site_name, scraped_at and published_at (the envelope's own time,
     NULL when absent). Field columns are NULL on rejected rows.
+
+    Each stage computes a value once and later stages refer to it by name, so
+    the generated code stays small.
     """
     ensure_settings(tasks.sparkSession)
-    parsed = tasks.select("seq", "queue", "payload", F.try_parse_json("payload").alias("v"))
-    env = parsed.select("*", _object(F.col("v")).alias("env"))
-    top = env.select(
-        "seq", "queue", "payload", "v", "env",
-        _get_ci(F.col("env"), "type").alias("type_v"),
-        _get_ci(F.col("env"), "created_at").alias("created_v"),
-        _get_ci(F.col("env"), "id").alias("id_v"),
-        _get_ci(F.col("env"), "priority").alias("priority_v"),
-        _get_ci(F.col("env"), "params").alias("params_v"))
-    params = top.select("*", _object(F.col("params_v")).alias("params"))
-    fields = params.select(
-        "*",
-        _get(F.col("params"), "symbol").alias("symbol_v"),
-        _get(F.col("params"), "source").alias("source_v"),
-        _get(F.col("params"), "article").alias("article_v"))
-    art = fields.select("*", _object(F.col("article_v")).alias("article"))
-    art = art.select("*", *[_get_ci(F.col("article"), key).alias(f"a_{name}")
-                            for name, key in {**ARTICLE_TEXT_FIELDS, **ARTICLE_TIME_FIELDS}.items()])
-
     c = F.col
-    envelope_ok = (
-        c("v").isNotNull()
-        & (c("env").isNotNull() | _is_null(c("v")))
-        & _absent_or(c("type_v"), _is_string(c("type_v")))
-        & _time_ok(c("created_v"))
-        & _absent_or(c("id_v"), _is_string(c("id_v")))
-        & _absent_or(c("priority_v"), _kind(c("priority_v")).isin(INTEGER_KINDS))
-        & _absent_or(c("params_v"), c("params").isNotNull()))
-    article_ok = _absent_or(c("article_v"), c("article").isNotNull())
-    for name in ARTICLE_TEXT_FIELDS:
-        article_ok = article_ok & _absent_or(c(f"a_{name}"), _is_string(c(f"a_{name}")))
-    for name in ARTICLE_TIME_FIELDS:
-        article_ok = article_ok & _time_ok(c(f"a_{name}"))
-    type_text = F.coalesce(F.when(_is_string(c("type_v")), _as_string(c("type_v"))), F.lit(""))
+    base = ["seq", "queue", "payload"]
+    df = tasks.select(*base, F.try_parse_json("payload").alias("v"))
+    df = df.select(*base, "v", _is_null(c("v")).alias("top_null"), _object(c("v")).alias("env"))
+    df = df.select(*base, "v", "top_null", "env", _lower_keys(c("env")).alias("env_keys"))
+    df = df.select(*base, "v", "top_null", "env",
+                   *[_get_ci(c("env"), c("env_keys"), k).alias(f"e_{k}") for k in ENVELOPE_KEYS])
+    df = df.select("*", _object(c("e_params")).alias("params"))
+    df = df.select("*", _get(c("params"), "symbol").alias("symbol_v"),
+                   _get(c("params"), "source").alias("source_v"),
+                   _get(c("params"), "article").alias("article_v"))
+    df = df.select("*", _object(c("article_v")).alias("article"))
+    df = df.select("*", _lower_keys(c("article")).alias("article_keys"))
+    df = df.select("*", *[_get_ci(c("article"), c("article_keys"), key).alias(f"a_{name}")
+                          for name, key in ARTICLE_KEYS.items()])
+    valued = [f"e_{k}" for k in ENVELOPE_KEYS] + [f"a_{n}" for n in ARTICLE_KEYS] + [
+        "symbol_v", "source_v", "article_v"]
+    df = df.select("*", *[_kind(c(v)).alias(f"k_{v}") for v in valued])
+    strings = ["e_type", "e_created_at"] + [f"a_{n}" for n in ARTICLE_KEYS]
+    df = df.select("*", *[_string(c(v), c(f"k_{v}")).alias(f"s_{v}") for v in strings])
+    times = ["e_created_at", "a_scraped_at", "a_article_created_at"]
+    df = df.select("*", *[rfc3339_to_timestamp(c(f"s_{v}")).alias(f"t_{v}") for v in times])
+
+    def absent_or(v: str, ok: Column) -> Column:
+        return c(v).isNull() | (c(f"k_{v}") == "VOID") | F.coalesce(ok, F.lit(False))
+
+    def time_ok(v: str) -> Column:
+        return absent_or(v, c(f"t_{v}").isNotNull())
 
+    envelope_ok = (
+        c("v").isNotNull() & (c("env").isNotNull() | c("top_null"))
+        & absent_or("e_type", c("k_e_type") == "STRING")
+        & time_ok("e_created_at")
+        & absent_or("e_id", c("k_e_id") == "STRING")
+        & absent_or("e_priority", c("k_e_priority").isin(INTEGER_KINDS))
+        & absent_or("e_params", c("params").isNotNull()))
+    article_ok = absent_or("article_v", c("article").isNotNull())
+    for name in TEXT_FIELDS:
+        article_ok = article_ok & absent_or(f"a_{name}", c(f"k_a_{name}") == "STRING")
+    for name in TIME_FIELDS:
+        article_ok = article_ok & time_ok(f"a_{name}")
     reason = (F.when(~envelope_ok, "bad_json")
               .when(c("symbol_v").isNull(), "missing_symbol")
               .when(c("source_v").isNull(), "missing_source")
-              .when(type_text != "consume", "wrong_type")
+              .when(F.coalesce(c("s_e_type"), F.lit("")) != "consume", "wrong_type")
               .when(c("article_v").isNull(), "missing_article")
               .when(~article_ok, "bad_article"))
-    judged = art.select("*", reason.alias("reject_reason"))
+    df = df.select("*", reason.alias("reject_reason"))
 
     def keep(col: Column, name: str) -> Column:
         return F.when(c("reject_reason").isNull(), col).alias(name)
 
-    scraped = F.when(_is_string(c("a_scraped_at")), rfc3339_to_timestamp(_as_string(c("a_scraped_at"))))
-    return judged.select(
-        "seq", "queue", "payload", "reject_reason",
-        keep(_param_text(c("symbol_v")), "symbol"),
-        keep(_param_text(c("source_v")), "source"),
-        *[keep(_text_field(c(f"a_{n}")), n) for n in ("title", "url", "text", "site_name")],
-        keep(F.coalesce(scraped, zero_time()), "scraped_at"),
-        keep(F.when(_is_string(c("created_v")), rfc3339_to_timestamp(_as_string(c("created_v")))),
-             "published_at"))
+    def param_text(v: str) -> Column:
+        # Go's %v: strings as they are, JSON null as <nil>, numbers in short form.
+        return F.when(c(f"k_{v}") == "VOID", F.lit("<nil>")).otherwise(
+            F.try_variant_get(c(v), "$", "string"))
+
+    decoded = F.struct(
+        "reject_reason",
+        keep(param_text("symbol_v"), "symbol"),
+        keep(param_text("source_v"), "source"),
+        *[keep(F.coalesce(c(f"s_a_{n}"), F.lit("")), n) for n in ("title", "url", "text", "site_name")],
+        keep(F.coalesce(c("t_a_scraped_at"), zero_time()), "scraped_at"),
+        keep(c("t_e_created_at"), "published_at"))
+    # The decoded fields leave through a generator. Filters and aggregates on
+    # them then stay above it instead of being pushed down and substituted
+    # into the decoding expressions, which would copy the JSON parse into
+    # every predicate.
+    return df.select(*base, F.inline(F.array(decoded)))
 
 
 def decode_tasks(tasks: DataFrame) -> DataFrame:
@@ -227,3 +234,18 @@ def seed_envelopes(stocks: DataFrame, task_type: str, source: str, created_at: C
     return stocks.select(F.lit(f"task:{task_type}").alias("queue"), "symbol",
                          F.lit(source).alias("source"),
                          F.to_json(body, JSON_TIME_OPTIONS).alias("payload"))
+
+
+def seed_tasks(stocks: DataFrame, backlog: DataFrame, task_type: str, source: str = "yahoo",
+               created_at: Column | None = None) -> DataFrame:
+    """One new ``task:<task_type>`` per enabled watchlist row, unless the queue has work.
+
+    ``backlog`` is the per-queue backlog (queue, pending, ...); when it reports
+    pending work for the queue the result is empty, for every symbol at once.
+    A queue the backlog does not list has nothing pending.
+    """
+    created_at = F.current_timestamp() if created_at is None else created_at
+    enabled = stocks.filter(F.col("enabled")).select("symbol")
+    busy = backlog.filter(F.col("pending") > 0).select("queue")
+    return (seed_envelopes(enabled, task_type, source, created_at)
+            .join(busy, "queue", "left_anti"))

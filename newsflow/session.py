@@ -13,6 +13,7 @@ outcomes, streaming checkpoints) write below the folder the cluster names in
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -70,11 +71,24 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return root
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of job ``name`` below the checkpoint root."""
+def ensure_checkpoint_root(spark: SparkSession) -> str:
+    """The checkpoint root, choosing a local one only for a local-mode session.
+
+    On a cluster the folder must be shared by every executor, so an unset
+    ``spark.checkpoint.dir`` is an error there.
+    """
     root = checkpoint_root(spark)
-    if not root:
+    if root:
+        return root
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; the engine writes snapshots and "
             "checkpoints below it, so it must name a folder every executor sees")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="newsflow-checkpoints-"))
+    return checkpoint_root(spark)
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run of job ``name`` below the checkpoint root."""
+    root = ensure_checkpoint_root(spark)
     return f"{root.rstrip('/')}/newsflow/{name}-{uuid.uuid4().hex[:12]}"
