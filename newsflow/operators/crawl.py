@@ -48,9 +48,20 @@ def _pair_with_rules(stocks: DataFrame, rules: DataFrame) -> DataFrame:
             .select("symbol", "rule.*"))
 
 
+_AUTHORITY = r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)"
+
+
 def host_of(url) -> F.Column:
-    """Host of a URL as written: case kept, no port or user info; NULL if none."""
-    return F.nullif(F.try_parse_url(url, F.lit("HOST")), F.lit(""))
+    """Host of a URL as written: case kept, no port or user info; NULL if none.
+
+    Taken from the authority alone, so characters a strict parser rejects
+    elsewhere in the URL (a space or '^' from a ticker in the path) do not
+    hide the host.
+    """
+    authority = F.regexp_extract(url, _AUTHORITY, 1)
+    hostport = F.regexp_replace(authority, r"^.*@", "")
+    host = F.regexp_replace(hostport, r"^(\[[^\]]*\]|[^:]*):[0-9]*$", "$1")
+    return F.nullif(host, F.lit(""))
 
 
 def fill_template(template, symbol) -> F.Column:

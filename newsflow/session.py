@@ -13,8 +13,10 @@ outcomes, streaming checkpoints) write below the folder the cluster names in
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -54,11 +56,40 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
 def ensure_settings(spark: SparkSession) -> None:
-    """Apply the runtime settings the engine depends on to ``spark``."""
+    """Apply the runtime settings the engine depends on to ``spark``.
+
+    Also makes the package importable in Python workers: unless the workers'
+    PYTHONPATH already holds it, the package is zipped once per application and
+    added with ``addPyFile``, as ``--py-files`` would.
+    """
     for key, value in REQUIRED_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    ship_package(spark)
+
+
+def ship_package(spark: SparkSession) -> None:
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    _SHIPPED.add(sc.applicationId)
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(package_dir)
+    on_path = [os.path.abspath(p) for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root in on_path:
+        return
+    archive = os.path.join(tempfile.mkdtemp(prefix="newsflow-code-"), "newsflow.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(archive)
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
