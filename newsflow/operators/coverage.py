@@ -52,3 +52,24 @@ def stale_symbols(stocks: DataFrame, articles: DataFrame, as_of: dt.datetime | N
     return (enabled_symbols(stocks).join(per_symbol, "symbol")
             .filter(F.col("last_scraped_at") < threshold)
             .select("symbol", "last_scraped_at", "articles"))
+
+
+# Reference SQL (DuckDB) over the input tables, for checking the operators above.
+UNCOVERED_SYMBOLS_SQL = """
+SELECT symbol, min(name) AS name FROM watchlist
+WHERE enabled AND symbol NOT IN (SELECT symbol FROM article_store)
+GROUP BY symbol
+"""
+
+ORPHAN_SYMBOLS_SQL = """
+SELECT symbol, count(*) AS articles, min(id) AS first_id FROM article_store
+WHERE symbol NOT IN (SELECT symbol FROM watchlist) GROUP BY symbol
+"""
+
+STALE_SYMBOLS_SQL = """
+SELECT a.symbol, max(a.scraped_at) AS last_scraped_at, count(*) AS articles
+FROM article_store a
+WHERE a.symbol IN (SELECT symbol FROM watchlist WHERE enabled)
+GROUP BY a.symbol
+HAVING max(a.scraped_at) < (SELECT max(scraped_at) FROM article_store) - INTERVAL 7 DAY
+"""

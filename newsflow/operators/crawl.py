@@ -157,3 +157,68 @@ def watchlist_audit(stocks: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("enabled")).alias("enabled_rows"))
             .select("symbol", "rows", "enabled_rows", untidy.alias("untidy"))
             .filter((F.col("rows") > 1) | F.col("untidy")))
+
+
+# Reference SQL (DuckDB) over the input tables, for checking the operators above.
+_HOST_SQL = ("nullif(regexp_replace(regexp_replace(regexp_extract({u}, "
+             "'^[A-Za-z][A-Za-z0-9+.\\-]*://([^/?#]*)', 1), '^.*@', ''), "
+             "'^(\\[[^\\]]*\\]|[^:]*):[0-9]*$', '\\1'), '')")
+
+ENABLED_STOCKS_SQL = "SELECT symbol, name FROM watchlist WHERE enabled"
+
+BUILD_URLS_SQL = """
+SELECT r.pos, r.name AS source, w.symbol, replace(r.url, '&1', w.symbol) AS page_url
+FROM site_rules r JOIN watchlist w ON r.enabled AND w.enabled
+"""
+
+FILTER_ALLOWED_DOMAINS_SQL = f"""
+SELECT pos, source, symbol, page_url, host,
+       coalesce(len(allowed_domains) = 0, true)
+         OR coalesce(list_contains(allowed_domains, host), false) AS allowed
+FROM (SELECT r.pos, r.name AS source, w.symbol, replace(r.url, '&1', w.symbol) AS page_url,
+             {_HOST_SQL.format(u="replace(r.url, '&1', w.symbol)")} AS host, r.allowed_domains
+      FROM site_rules r JOIN watchlist w ON r.enabled AND w.enabled)
+"""
+
+PLAN_CRAWL_SQL = f"""
+WITH rule AS (
+  SELECT name, pos, url, allowed_domains FROM site_rules
+  WHERE enabled AND name = 'yahoo' ORDER BY pos LIMIT 1)
+SELECT source, pos, symbol, page_url FROM (
+  SELECT r.name AS source, r.pos, w.symbol, replace(r.url, '&1', w.symbol) AS page_url,
+         {_HOST_SQL.format(u="replace(r.url, '&1', w.symbol)")} AS host, r.allowed_domains
+  FROM rule r JOIN watchlist w ON w.enabled)
+WHERE coalesce(len(allowed_domains) = 0, true)
+   OR coalesce(list_contains(allowed_domains, host), false)
+"""
+
+UNKNOWN_SOURCES_SQL = """
+SELECT DISTINCT source
+FROM (VALUES ('yahoo'), ('Yahoo-UK'), ('oldsource'), ('yahoo '), ('Briefs'), ('wirefeed')) t(source)
+WHERE NOT EXISTS (SELECT 1 FROM site_rules r WHERE r.enabled AND r.name = t.source)
+"""
+
+CRAWL_REQUESTS_PER_HOST_SQL = f"""
+SELECT host, count(*) AS requests, count(DISTINCT symbol) AS symbols,
+       count(DISTINCT source) AS sources
+FROM ({FILTER_ALLOWED_DOMAINS_SQL}) WHERE allowed GROUP BY host
+"""
+
+SITE_RULE_AUDIT_SQL = f"""
+SELECT r.pos, r.name, r.enabled,
+       r.enabled AND EXISTS (SELECT 1 FROM site_rules e
+                             WHERE e.enabled AND e.name = r.name AND e.pos < r.pos) AS shadowed,
+       NOT contains(r.url, '&1') AS no_placeholder,
+       NOT (coalesce(len(r.allowed_domains) = 0, true)
+            OR coalesce(list_contains(r.allowed_domains,
+                                      {_HOST_SQL.format(u="replace(r.url, '&1', 'X')")}), false))
+         AS host_blocked
+FROM site_rules r
+"""
+
+WATCHLIST_AUDIT_SQL = """
+SELECT symbol, count(*) AS rows, count(*) FILTER (WHERE enabled) AS enabled_rows,
+       symbol <> upper(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g')) AS untidy
+FROM watchlist GROUP BY symbol
+HAVING count(*) > 1 OR symbol <> upper(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g'))
+"""

@@ -99,3 +99,68 @@ def fetch_gaps_per_symbol(stocks: DataFrame, pages: DataFrame) -> DataFrame:
             .filter(F.coalesce(F.col("successes"), F.lit(0)) == 0)
             .select("symbol", F.coalesce("attempts", F.lit(0).cast("long")).alias("attempts"),
                     "last_error"))
+
+
+# Reference SQL (DuckDB) over the input tables, for checking the operators above.
+_HOST_SQL = ("nullif(regexp_replace(regexp_replace(regexp_extract(page_url, "
+             "'^[A-Za-z][A-Za-z0-9+.\\-]*://([^/?#]*)', 1), '^.*@', ''), "
+             "'^(\\[[^\\]]*\\]|[^:]*):[0-9]*$', '\\1'), '')")
+
+INGEST_STATS_SQL = """
+SELECT queue, worker, count(*) AS processed, count(*) FILTER (WHERE ok) AS successful,
+       count(*) FILTER (WHERE NOT ok) AS failed,
+       CAST(coalesce(sum(duration_ns), 0) AS BIGINT) AS total_ns, max(finished_at) AS last_finished
+FROM worker_outcomes GROUP BY queue, worker
+"""
+
+WORKER_THROUGHPUT_HOURLY_SQL = """
+SELECT worker, make_timestamptz(CAST(floor(epoch_us(finished_at) / 3600000000) AS BIGINT)
+                                * 3600000000) AS hour,
+       count(*) AS processed, count(*) FILTER (WHERE NOT ok) AS failed,
+       CAST(coalesce(sum(duration_ns), 0) AS BIGINT) AS total_ns
+FROM worker_outcomes GROUP BY ALL
+"""
+
+SCRAPER_STATS_SQL = f"""
+SELECT source, count(*) AS pages,
+       count(*) FILTER (WHERE status BETWEEN 200 AND 299) AS succeeded,
+       count(*) FILTER (WHERE status IS NULL OR status NOT BETWEEN 200 AND 299) AS failed,
+       max(fetched_at) AS last_fetched, count(DISTINCT {_HOST_SQL}) AS hosts
+FROM listing_pages GROUP BY source
+"""
+
+TASK_BACKLOG_SQL = """
+SELECT queue, published, consumed, published - consumed AS pending,
+       published = consumed AS empty
+FROM (SELECT queue, count(*) AS published,
+             count(*) FILTER (WHERE seq IN (SELECT task_seq FROM worker_outcomes)) AS consumed
+      FROM task_log GROUP BY queue)
+"""
+
+PENDING_TASKS_SQL = """
+SELECT seq, queue FROM task_log
+WHERE seq NOT IN (SELECT task_seq FROM worker_outcomes) ORDER BY seq
+"""
+
+FETCH_FAILURES_BY_HOST_SQL = f"""
+SELECT {_HOST_SQL} AS host, status, count(*) AS failures, min(fetched_at) AS first_at,
+       max(fetched_at) AS last_at, list_sort(list_distinct(list(error))) AS errors
+FROM listing_pages WHERE status IS NULL OR status NOT BETWEEN 200 AND 299
+GROUP BY ALL
+"""
+
+FETCH_GAPS_PER_SYMBOL_SQL = """
+WITH symbols AS (SELECT DISTINCT symbol FROM watchlist WHERE enabled),
+attempts AS (
+  SELECT symbol, count(*) AS attempts,
+         count(*) FILTER (WHERE status BETWEEN 200 AND 299) AS successes
+  FROM listing_pages GROUP BY symbol),
+latest AS (
+  SELECT symbol, error AS last_error FROM (
+    SELECT symbol, error, row_number() OVER (
+      PARTITION BY symbol ORDER BY fetched_at DESC, page_id DESC) AS rn
+    FROM listing_pages) WHERE rn = 1)
+SELECT s.symbol, coalesce(a.attempts, 0) AS attempts, l.last_error
+FROM symbols s LEFT JOIN attempts a USING (symbol) LEFT JOIN latest l USING (symbol)
+WHERE coalesce(a.successes, 0) = 0
+"""

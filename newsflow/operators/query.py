@@ -173,3 +173,91 @@ def export_articles(articles: DataFrame) -> DataFrame:
     doc = F.struct("id", "title", "url", F.nullif(F.col("text"), F.lit("")).alias("text"),
                    "site_name", "symbol", "scraped_at", "created_at")
     return articles.select("id", F.to_json(doc, JSON_TIME_OPTIONS).alias("json"))
+
+
+# Reference SQL (DuckDB) over the input tables, for checking the operators above.
+# Parameters are the values the query runners pick: the smallest id and its URL,
+# the most frequent symbol or site name (ties to the smaller value), 'yahoo'.
+_BUSIEST_SYMBOL = ("(SELECT symbol FROM article_store GROUP BY symbol "
+                   "ORDER BY count(*) DESC, symbol LIMIT 1)")
+_BUSIEST_SITE = ("(SELECT site_name FROM article_store GROUP BY site_name "
+                 "ORDER BY count(*) DESC, site_name LIMIT 1)")
+
+ARTICLE_BY_ID_SQL = "SELECT * FROM article_store WHERE id = (SELECT min(id) FROM article_store)"
+ARTICLE_BY_URL_SQL = """
+SELECT * FROM article_store
+WHERE url = (SELECT url FROM article_store ORDER BY id LIMIT 1)
+"""
+ARTICLES_BY_SYMBOL_SQL = f"SELECT * FROM article_store WHERE symbol = {_BUSIEST_SYMBOL}"
+ARTICLES_BY_SITE_SQL = "SELECT * FROM article_store WHERE site_name = 'yahoo'"
+COUNT_BY_SYMBOL_SQL = f"""
+SELECT {_BUSIEST_SYMBOL} AS symbol, count(*) AS articles
+FROM article_store WHERE symbol = {_BUSIEST_SYMBOL}
+"""
+COUNT_BY_SITE_SQL = """
+SELECT 'yahoo' AS site, count(*) AS articles FROM article_store WHERE site_name = 'yahoo'
+"""
+COUNTS_ALL_SYMBOLS_SQL = """
+SELECT symbol, count(*) AS articles, CAST((count(*) + 9) // 10 AS BIGINT) AS last_page,
+       max(id) AS newest_id
+FROM article_store GROUP BY symbol
+"""
+COUNTS_ALL_SITES_SQL = """
+SELECT site_name, count(*) AS articles, count(DISTINCT symbol) AS symbols,
+       count(*) FILTER (WHERE text IS NOT NULL AND text <> '') AS with_text
+FROM article_store GROUP BY site_name
+"""
+
+
+def _pages_all_sql(key: str) -> str:
+    return f"""
+SELECT {key}, CAST(rn AS INTEGER) AS position, id, total, CAST((total + 9) // 10 AS BIGINT) AS last_page
+FROM (SELECT {key}, id, row_number() OVER (PARTITION BY {key} ORDER BY id) AS rn,
+             count(*) OVER (PARTITION BY {key}) AS total
+      FROM article_store)
+WHERE rn BETWEEN 1 AND 10
+"""
+
+
+NEWS_PAGES_ALL_SYMBOLS_SQL = _pages_all_sql("symbol")
+NEWS_PAGES_ALL_SITES_SQL = _pages_all_sql("site_name")
+
+
+def _news_page_sql(key: str, value_sql: str) -> str:
+    return f"""
+WITH m AS (SELECT * FROM article_store WHERE {key} = {value_sql}),
+page AS (SELECT * FROM m ORDER BY id LIMIT 10)
+SELECT (SELECT count(*) FROM m) AS total, CAST(10 AS INTEGER) AS per_page,
+       CAST(1 AS BIGINT) AS current_page,
+       CAST(((SELECT count(*) FROM m) + 9) // 10 AS BIGINT) AS last_page,
+       coalesce((SELECT list({{'id': id, 'title': title, 'url': url, 'text': nullif(text, ''),
+                               'site_name': site_name, 'symbol': symbol,
+                               'scraped_at': scraped_at, 'created_at': created_at}} ORDER BY id)
+                 FROM page), []) AS data
+"""
+
+
+NEWS_BY_SYMBOL_SQL = _news_page_sql("symbol", _BUSIEST_SYMBOL)
+NEWS_BY_SITE_SQL = _news_page_sql("site_name", _BUSIEST_SITE)
+
+RECENT_ARTICLES_PER_SYMBOL_SQL = """
+SELECT symbol, CAST(rank AS INTEGER) AS rank, id, title, url
+FROM (SELECT symbol, id, title, url,
+             row_number() OVER (PARTITION BY symbol ORDER BY id DESC) AS rank
+      FROM article_store)
+WHERE rank <= 5
+"""
+
+FEED_SNAPSHOT_SQL = """
+WITH symbols AS (SELECT DISTINCT symbol FROM watchlist WHERE enabled),
+ranked AS (SELECT symbol, id, row_number() OVER (PARTITION BY symbol ORDER BY id) AS rn,
+                  count(*) OVER (PARTITION BY symbol) AS total
+           FROM article_store)
+SELECT s.symbol, coalesce(max(r.total), 0) AS total, CAST(10 AS INTEGER) AS per_page,
+       CAST((coalesce(max(r.total), 0) + 9) // 10 AS BIGINT) AS last_page,
+       coalesce(list(r.id ORDER BY r.id) FILTER (WHERE r.rn <= 10), []) AS ids
+FROM symbols s LEFT JOIN ranked r USING (symbol)
+GROUP BY s.symbol
+"""
+
+ARTICLES_ROUNDTRIP_SQL = "SELECT * FROM article_store"
