@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.functions.timefmt import JSON_TIME_OPTIONS, ZERO_TIME, rfc3339_to_timestamp, zero_time
+from newsflow.functions.partitioning import spread_small
 from newsflow.session import ensure_settings
 
 CONSUME_QUEUE = "task:consume"
@@ -87,7 +88,7 @@ def decode_messages(tasks: DataFrame) -> DataFrame:
     ensure_settings(tasks.sparkSession)
     c = F.col
     base = ["seq", "queue", "payload"]
-    df = tasks.select(*base, F.try_parse_json("payload").alias("v"))
+    df = spread_small(tasks).select(*base, F.try_parse_json("payload").alias("v"))
     df = df.select(*base, "v", _is_null(c("v")).alias("top_null"), _object(c("v")).alias("env"))
     df = df.select(*base, "v", "top_null", "env", _lower_keys(c("env")).alias("env_keys"))
     df = df.select(*base, "v", "top_null", "env",

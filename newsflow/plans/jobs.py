@@ -88,7 +88,8 @@ def consume_upsert_batch(log: DataFrame, stored: DataFrame, table_root: str, qua
     arrivals = (decoded.filter(F.col("reject_reason").isNull())
                 .select("seq", "title", "url", F.nullif(F.col("text"), F.lit("")).alias("text"),
                         "site_name", "symbol", "scraped_at", "published_at"))
-    store.write_snapshot(merge.upsert_stored(stored, arrivals), table_root, version)
+    store.write_snapshot(merge.upsert_stored(stored, arrivals), table_root, version,
+                         stage=f"{work.rstrip('/')}/merged/v={version}")
     return store.read_snapshot(spark, table_root, version).select(*schemas.ARTICLE_COLUMNS)
 
 

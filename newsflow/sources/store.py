@@ -116,8 +116,16 @@ def read_snapshot(spark: SparkSession, root: str, version: int | None = None) ->
     return read_articles(spark, version_path(root, version), with_last_seq=True)
 
 
-def write_snapshot(df: DataFrame, root: str, version: int) -> str:
-    """Write the stored form of the table as ``version``; overwrites a partial attempt."""
+def write_snapshot(df: DataFrame, root: str, version: int, stage: str | None = None) -> str:
+    """Write the stored form of the table as ``version``; overwrites a partial attempt.
+
+    With ``stage`` the table is first written there as it comes, so the
+    constraint checks and the sorted write read files instead of computing
+    ``df`` (a merge with its shuffle) three times.
+    """
+    if stage:
+        df.write.mode("overwrite").parquet(stage)
+        df = df.sparkSession.read.schema(df.schema).parquet(stage)
     path = version_path(root, version)
     write_articles(df, path, mode="overwrite", keep_last_seq=True)
     return path
