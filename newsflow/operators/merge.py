@@ -219,20 +219,23 @@ def url_version_history(arrivals: DataFrame, slice_size: int = HISTORY_SLICE) ->
     a = arrivals.select("seq", "url", "title", "symbol",
                         F.floor(F.col("seq") / F.lit(slice_size)).cast("long").alias("slice"))
     local = Window.partitionBy("url", "slice").orderBy("seq")
+    whole = Window.partitionBy("url", "slice")
     a = a.select("*", F.row_number().over(local).alias("local_rn"),
                  F.lag("title").over(local).alias("local_prev_title"),
-                 F.lag("symbol").over(local).alias("local_prev_symbol"))
-    per_slice = (a.groupBy("url", "slice")
-                 .agg(F.count(F.lit(1)).alias("n"),
-                      F.max_by(F.struct("title", "symbol"), "seq").alias("last")))
+                 F.lag("symbol").over(local).alias("local_prev_symbol"),
+                 F.count(F.lit(1)).over(whole).alias("n"),
+                 F.max_by(F.struct("title", "symbol"), "seq").over(whole).alias("last"))
+    # One row per slice, taken from the same windowed rows, so the arrivals are
+    # computed once for both sides of the join below.
     across = Window.partitionBy("url").orderBy("slice")
-    per_slice = per_slice.select(
+    per_slice = a.filter(F.col("local_rn") == 1).select(
         "url", "slice",
         F.coalesce(F.sum("n").over(across.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("before"),
         F.sum("n").over(across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
         .alias("total"),
         F.lag("last").over(across).alias("prev_last"))
+    a = a.drop("n", "last")
     j = a.join(per_slice, ["url", "slice"])
     version = (F.col("before") + F.col("local_rn")).cast("long")
     prev_title = F.when(F.col("local_rn") > 1, F.col("local_prev_title")).otherwise(
