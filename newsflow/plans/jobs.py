@@ -123,24 +123,37 @@ def feed_snapshot_export(stocks: DataFrame, articles: DataFrame, path: str,
 
 
 def fetch_and_store(requests: DataFrame, path: str, transport: Transport = http_get,
-                    max_delay_s: float = MAX_DELAY_S) -> DataFrame:
-    """Fetch the planned requests once and keep the pages as a table at ``path``."""
-    fetch_pages(requests, transport, max_delay_s).write.mode("overwrite").parquet(path)
+                    max_delay_s: float = MAX_DELAY_S, context: list[str] | None = None
+                    ) -> DataFrame:
+    """Fetch the planned requests once and keep the pages as a table at ``path``.
+
+    ``context`` names request columns handed to the transport with each call.
+    """
+    (fetch_pages(requests, transport, max_delay_s, context=context or [])
+     .write.mode("overwrite").parquet(path))
     return requests.sparkSession.read.schema(schemas.LISTING_PAGES).parquet(path)
 
 
 def crawl_refresh(stocks: DataFrame, sites: DataFrame, stored: DataFrame, root: str,
                   transport: Transport = http_get, sources: list[str] | None = None,
-                  max_delay_s: float = MAX_DELAY_S) -> DataFrame:
+                  max_delay_s: float = MAX_DELAY_S,
+                  request_context: DataFrame | None = None) -> DataFrame:
     """One scheduled refresh: plan, fetch, extract, publish, consume, upsert, serve.
 
     Everything lands below ``root``: ``pages``, ``tasks``, ``articles``
     (snapshots), ``quarantine``, ``outcomes`` and ``feeds``. Returns the first
     feed page of every enabled symbol over the refreshed table.
+
+    ``request_context`` (optional) is keyed by ``page_url``; it is left-joined
+    to the planned requests and its other columns reach the transport.
     """
     root = root.rstrip("/")
     requests = plan_crawl(stocks, sites, sources)
-    pages = fetch_and_store(requests, f"{root}/pages", transport, max_delay_s)
+    context = []
+    if request_context is not None:
+        requests = requests.join(request_context, "page_url", "left")
+        context = [c for c in request_context.columns if c != "page_url"]
+    pages = fetch_and_store(requests, f"{root}/pages", transport, max_delay_s, context)
     envelopes = scrape_publish_batch(pages, f"{root}/tasks", f"{root}/work/publish")
     # New messages are numbered after every position the table already used,
     # so new ids cannot collide with stored ones.

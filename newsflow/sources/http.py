@@ -17,7 +17,7 @@ import random
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -32,12 +32,14 @@ MAX_DELAY_S = 10.0
 TIMEOUT_S = 15.0
 
 # A transport takes a URL and returns (status, body, error): status NULL when
-# no answer came back, error NULL on a 2xx answer.
-Transport = Callable[[str], tuple]
+# no answer came back, error NULL on a 2xx answer. When a fetch names context
+# columns, the transport also receives a dict of those columns of the request.
+Transport = Callable[..., tuple]
 
 
-def http_get(url: str, user_agent: str = USER_AGENT, timeout: float = TIMEOUT_S) -> tuple:
-    """Plain GET with the standard library."""
+def http_get(url: str, context: dict | None = None, user_agent: str = USER_AGENT,
+             timeout: float = TIMEOUT_S) -> tuple:
+    """Plain GET with the standard library; request context is not used."""
     req = urllib.request.Request(url, headers={"User-Agent": user_agent})
     try:
         with urllib.request.urlopen(req, timeout=timeout) as resp:
@@ -51,13 +53,17 @@ def http_get(url: str, user_agent: str = USER_AGENT, timeout: float = TIMEOUT_S)
 
 
 def fetch_pages(requests: DataFrame, transport: Transport = http_get,
-                max_delay_s: float = MAX_DELAY_S, partitions: int | None = None) -> DataFrame:
+                max_delay_s: float = MAX_DELAY_S, partitions: int | None = None,
+                context: Sequence[str] = ()) -> DataFrame:
     """Fetch every request (source, symbol, page_url); one listing_pages row each.
 
-    ``page_id`` combines the task's partition with the row's place in it, so it
-    is unique within one run.
+    ``context`` names further request columns that travel with the request and
+    are handed to the transport as a dict, for instance validators kept from an
+    earlier crawl. ``page_id`` combines the task's partition with the row's
+    place in it, so it is unique within one run.
     """
-    todo = requests.select("source", "symbol", "page_url",
+    context = list(context)
+    todo = requests.select("source", "symbol", "page_url", *context,
                            F.coalesce(host_of(F.col("page_url")), F.lit("")).alias("host"))
     todo = (todo.repartition(partitions, "host") if partitions else todo.repartition("host"))
     todo = todo.sortWithinPartitions("host")
@@ -68,12 +74,16 @@ def fetch_pages(requests: DataFrame, transport: Transport = http_get,
         n = 0
         for batch in batches:
             out = {f.name: [] for f in schemas.LISTING_PAGES.fields}
-            for source, symbol, url in zip(batch.column("source").to_pylist(),
-                                           batch.column("symbol").to_pylist(),
-                                           batch.column("page_url").to_pylist()):
+            extra = {c: batch.column(c).to_pylist() for c in context}
+            for i, (source, symbol, url) in enumerate(zip(batch.column("source").to_pylist(),
+                                                          batch.column("symbol").to_pylist(),
+                                                          batch.column("page_url").to_pylist())):
                 if max_delay_s > 0:
                     time.sleep(rng.uniform(0, max_delay_s))
-                status, body, error = transport(url)
+                if context:
+                    status, body, error = transport(url, {c: v[i] for c, v in extra.items()})
+                else:
+                    status, body, error = transport(url)
                 out["page_id"].append((part << 32) + n)
                 out["source"].append(source)
                 out["symbol"].append(symbol)
