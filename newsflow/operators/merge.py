@@ -120,6 +120,66 @@ def upsert_stored(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
         v["symbol"].alias("symbol"), v["k"].alias("last_seq"))
 
 
+def fold_arrivals(arrivals: DataFrame) -> DataFrame:
+    """Arrivals folded per URL: the winning ``version`` and the ``first`` arrival.
+
+    ``version`` is struct(k, title, text, site_name, scraped_at, symbol) of the
+    largest seq; ``first`` is struct(seq, created) of the smallest. Repeats of
+    a URL fold map-side before the shuffle, which carries the batch only.
+    """
+    a = _arrival_form(arrivals)
+    return a.groupBy("url").agg(
+        F.max_by(F.struct(F.col("seq").alias("k"), *MUTABLE), "seq").alias("version"),
+        F.min(F.struct("seq", F.coalesce("published_at", "scraped_at").alias("created")))
+        .alias("first"))
+
+
+def updated_in_place(stored: DataFrame, folded: DataFrame, broadcast: bool) -> DataFrame:
+    """Every stored row, with the five mutable columns of URLs that have a newer arrival.
+
+    ``stored`` must be unique on url. A left join with the folded arrivals
+    overwrites a URL's mutable columns when its arrival is newer than the
+    version it holds (``last_seq``); id and created_at stay. With
+    ``broadcast`` the folded side goes to every task (callers check its size
+    first), so the stored table is read once and neither shuffled nor sorted;
+    otherwise both sides are shuffled by url.
+    """
+    stored = _stored_form(stored)
+    side = F.broadcast(folded) if broadcast else folded
+    joined = stored.join(side.select("url", "version"), "url", "left")
+    newer = F.coalesce(F.col("version.k") > F.col("last_seq"), F.lit(False))
+
+    def pick(c):
+        return F.when(newer, F.col(f"version.{c}")).otherwise(F.col(c)).alias(c)
+    return joined.select(
+        "id", pick("title"), "url", pick("text"), pick("site_name"), pick("scraped_at"),
+        "created_at", pick("symbol"),
+        F.when(newer, F.col("version.k")).otherwise(F.col("last_seq")).alias("last_seq"))
+
+
+def folded_rows(folded: DataFrame) -> DataFrame:
+    """Folded arrivals in stored form, as they would enter the table (id = first seq)."""
+    v = F.col("version")
+    return folded.select(
+        F.col("first.seq").alias("id"), v["title"].alias("title"), "url", v["text"].alias("text"),
+        v["site_name"].alias("site_name"), v["scraped_at"].alias("scraped_at"),
+        F.col("first.created").alias("created_at"), v["symbol"].alias("symbol"),
+        v["k"].alias("last_seq"))
+
+
+def new_urls(stored: DataFrame, folded: DataFrame, broadcast: bool) -> DataFrame:
+    """Folded arrivals of URLs ``stored`` does not hold, as stored rows."""
+    keys = F.broadcast(folded.select("url")) if broadcast else folded.select("url")
+    held = stored.select("url").join(keys, "url", "left_semi")
+    return folded_rows(folded).join(held, "url", "left_anti")
+
+
+def apply_folded(stored: DataFrame, folded: DataFrame, broadcast: bool = False) -> DataFrame:
+    """Stored rows updated in place plus new URLs; same result as :func:`upsert_stored`."""
+    return updated_in_place(stored, folded, broadcast).unionByName(
+        new_urls(stored, folded, broadcast))
+
+
 def upsert_articles(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The article table after merging ``arrivals``: the eight public columns."""
     return upsert_stored(stored, arrivals).select(*schemas.ARTICLE_COLUMNS)

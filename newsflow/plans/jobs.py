@@ -56,7 +56,8 @@ def empty_table(spark: SparkSession) -> DataFrame:
 
 def consume_upsert_batch(log: DataFrame, stored: DataFrame, table_root: str, quarantine: str,
                          outcomes: str, work: str, version: int | None = None,
-                         finished_at: dt.datetime | None = None) -> DataFrame:
+                         finished_at: dt.datetime | None = None,
+                         verified_base: bool = False) -> DataFrame:
     """Decode, validate, quarantine and upsert the consume queue of ``log``.
 
     Writes the rejected messages (seq, queue, payload, reject_reason) to
@@ -64,6 +65,12 @@ def consume_upsert_batch(log: DataFrame, stored: DataFrame, table_root: str, qua
     ``outcomes/v=<n>`` and the merged table as snapshot ``v=<n>`` of
     ``table_root``. ``version`` defaults to one past the newest complete
     snapshot. Returns the new table (public columns).
+
+    ``verified_base`` says ``stored`` is a snapshot this engine wrote, so it
+    already meets the table's constraints: the batch is then merged by
+    :func:`merge_into_snapshot`, which checks only what the batch adds and
+    leaves the stored rows where they are. Otherwise the whole merged table
+    is checked and laid out again.
     """
     spark = log.sparkSession
     ensure_settings(spark)
@@ -88,11 +95,50 @@ def consume_upsert_batch(log: DataFrame, stored: DataFrame, table_root: str, qua
     arrivals = (decoded.filter(F.col("reject_reason").isNull())
                 .select("seq", "title", "url", F.nullif(F.col("text"), F.lit("")).alias("text"),
                         "site_name", "symbol", "scraped_at", "published_at"))
-    store.write_snapshot(merge.upsert_stored(stored, arrivals), table_root, version,
-                         stage=f"{work.rstrip('/')}/merged/v={version}")
+    if verified_base:
+        merge_into_snapshot(stored, arrivals, table_root, version,
+                            f"{work.rstrip('/')}/delta/v={version}")
+    else:
+        store.write_snapshot(merge.upsert_stored(stored, arrivals), table_root, version,
+                             stage=f"{work.rstrip('/')}/merged/v={version}")
     return store.read_snapshot(spark, table_root, version).select(*schemas.ARTICLE_COLUMNS)
 
 
+# Largest staged size of a batch's folded arrivals that is broadcast to every
+# task of the merge; above it the merge shuffles both sides by url.
+BROADCAST_LIMIT_BYTES = 64 << 20
+
+
+def merge_into_snapshot(stored: DataFrame, arrivals: DataFrame, table_root: str, version: int,
+                        stage: str, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> None:
+    """Write snapshot ``version``: ``stored`` (a checked snapshot) merged with ``arrivals``.
+
+    The arrivals are folded per URL and staged; if the staged fold is at most
+    ``broadcast_limit`` bytes it is broadcast, so the stored table is read
+    once, map-side, with no shuffle or sort. Before anything is written, the
+    fold is checked for NULLs where the table forbids them, and the staged new
+    URLs for ids a stored row already uses (the URLs are new by construction).
+    """
+    spark = stored.sparkSession
+    folded_path, new_path = f"{stage}/folded", f"{stage}/new"
+    merge.fold_arrivals(arrivals).write.mode("overwrite").parquet(folded_path)
+    folded = spark.read.parquet(folded_path)
+    small = store.folder_bytes(spark, folded_path) <= broadcast_limit
+    merge.new_urls(stored, folded, small).write.mode("overwrite").parquet(new_path)
+    new = spark.read.schema(schemas.STORED_ARTICLES).parquet(new_path)
+    found = store.null_counts(merge.folded_rows(folded))
+    ids = F.broadcast(new.select("id")) if small else new.select("id")
+    reused = stored.select("id").join(ids, "id", "left_semi").limit(1).count()
+    if reused:
+        found["new id already stored"] = reused
+    if found:
+        detail = ", ".join(f"{k}: {v}" for k, v in sorted(found.items()))
+        raise store.ConstraintViolation(f"article table refused ({detail})")
+    table = merge.updated_in_place(stored, folded, small).unionByName(new)
+    (table.write.mode("overwrite").option("parquet.bloom.filter.enabled#url", "true")
+     .parquet(store.version_path(table_root, version)))
+
+
 def rebuild_articles_from_log(log: DataFrame, table_root: str, quarantine: str, outcomes: str,
                               work: str) -> DataFrame:
     """Rebuild the article table from the task log alone, from an empty table."""

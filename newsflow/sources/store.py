@@ -30,9 +30,14 @@ class ConstraintViolation(ValueError):
     """The article table breaks a NOT NULL or UNIQUE constraint."""
 
 
+def null_counts(df: DataFrame) -> dict:
+    """``{"null <column>": n}`` for every required column that holds NULLs."""
+    nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in NOT_NULL]).first().asDict()
+    return {f"null {c}": n for c, n in nulls.items() if n}
+
+
 def constraint_violations(df: DataFrame) -> dict:
     """Counts of NULLs per required column and of repeated url and id values."""
-    nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in NOT_NULL]).first().asDict()
     keys = None
     for c in UNIQUE:
         part = df.select(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
@@ -40,7 +45,7 @@ def constraint_violations(df: DataFrame) -> dict:
     repeated = (keys.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
                 .filter(F.col("n") > 1).groupBy("column").agg(F.count(F.lit(1)).alias("n"))
                 .collect())
-    found = {f"null {c}": n for c, n in nulls.items() if n}
+    found = null_counts(df)
     found.update({f"repeated {r['column']}": r["n"] for r in repeated})
     return found
 
@@ -84,6 +89,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored below ``path`` (0 when it does not exist)."""
+    fs, p = _fs(spark, path)
+    return fs.getContentSummary(p).getLength() if fs.exists(p) else 0
+
+
 def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v={version:0{VERSION_DIGITS}d}"
 

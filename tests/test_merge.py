@@ -142,3 +142,44 @@ def test_url_variants(spark):
     got = {r.norm_url: (r.variants, list(r.urls)) for r in merge.url_variants(merged).collect()}
     assert got == {"https://x.test/a": (2, ["https://X.test/a/", "https://x.test/a?y=1#f"]),
                    "https://x.test": (2, ["https://x.test", "https://x.test/"])}
+
+
+def _in_place(stored, arrivals, broadcast):
+    return merge.apply_folded(stored, merge.fold_arrivals(arrivals), broadcast)
+
+
+def test_in_place_merge_equals_full_merge_on_tables(spark, data_root):
+    for scale in ("sf0.01", "odd"):
+        path = folder(data_root, scale)
+        stored = tables.article_store(spark, path)
+        arrivals = tasks.accepted_arrivals(tables.task_log(spark, path))
+        expected = bag(merge.upsert_stored(stored, arrivals).collect())
+        for broadcast in (True, False):
+            got = _in_place(stored, arrivals, broadcast)
+            assert bag(got.collect()) == expected, (scale, broadcast)
+        # Three batches, each merged into the result of the one before.
+        step = stored
+        for lo, hi in ((0, 200), (200, 2000), (2000, 1 << 62)):
+            part = arrivals.filter((F.col("seq") > lo) & (F.col("seq") <= hi))
+            step = _in_place(step, part, True)
+        assert bag(step.collect()) == expected, scale
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(ARRIVAL, min_size=1, max_size=12, unique_by=lambda a: a), st.integers(1, 4),
+       st.booleans())
+def test_in_place_merge_split_and_replay_do_not_matter(spark, arrivals, cut, replay):
+    rows = [(i + 1, title, url, text, "yahoo", symbol, h(m), h(i)) for i, (url, title, text, symbol, m)
+            in enumerate(arrivals)]
+    df = spark.createDataFrame(rows, ARRIVALS)
+    stored = merge.upsert_stored(spark.createDataFrame(
+        [art(100, "s", "u2", "keep", "S9", h(0), h(-1))], schemas.ARTICLES), df.limit(0))
+    at_once = merge.upsert_stored(stored, df)
+    k = min(cut, len(rows))
+    first = _in_place(stored, df.filter(F.col("seq") <= k), True)
+    if replay:
+        first = _in_place(first, df.filter(F.col("seq") <= k), False)
+    split = _in_place(first, df.filter(F.col("seq") > k), True)
+    if replay:
+        split = _in_place(split, df.filter(F.col("seq") <= k), True)
+    assert bag(split.collect()) == bag(at_once.collect())
