@@ -99,8 +99,9 @@ def consume_upsert_batch(log: DataFrame, stored: DataFrame, table_root: str, qua
         merge_into_snapshot(stored, arrivals, table_root, version,
                             f"{work.rstrip('/')}/delta/v={version}")
     else:
+        # The merge groups by url, so only id needs its uniqueness checked.
         store.write_snapshot(merge.upsert_stored(stored, arrivals), table_root, version,
-                             stage=f"{work.rstrip('/')}/merged/v={version}")
+                             stage=f"{work.rstrip('/')}/merged/v={version}", unique=["id"])
     return store.read_snapshot(spark, table_root, version).select(*schemas.ARTICLE_COLUMNS)
 
 

@@ -36,23 +36,31 @@ def null_counts(df: DataFrame) -> dict:
     return {f"null {c}": n for c, n in nulls.items() if n}
 
 
-def constraint_violations(df: DataFrame) -> dict:
-    """Counts of NULLs per required column and of repeated url and id values."""
+def constraint_violations(df: DataFrame, unique: tuple | list = UNIQUE) -> dict:
+    """Counts of NULLs per required column and of repeated values of ``unique`` columns."""
+    found = null_counts(df)
+    if not unique:
+        return found
     keys = None
-    for c in UNIQUE:
-        part = df.select(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
+    for c in unique:
+        # One key keeps its own type; several share one column as strings.
+        value = F.col(c) if len(unique) == 1 else F.col(c).cast("string")
+        part = df.select(F.lit(c).alias("column"), value.alias("value"))
         keys = part if keys is None else keys.unionByName(part)
     repeated = (keys.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
                 .filter(F.col("n") > 1).groupBy("column").agg(F.count(F.lit(1)).alias("n"))
                 .collect())
-    found = null_counts(df)
     found.update({f"repeated {r['column']}": r["n"] for r in repeated})
     return found
 
 
-def check_constraints(df: DataFrame) -> None:
-    """Raise ``ConstraintViolation`` if ``df`` may not be stored as the article table."""
-    found = constraint_violations(df)
+def check_constraints(df: DataFrame, unique: tuple | list = UNIQUE) -> None:
+    """Raise ``ConstraintViolation`` if ``df`` may not be stored as the article table.
+
+    ``unique`` lists the key columns to check; a caller whose plan makes a
+    key unique by construction (a grouping key) may leave it out.
+    """
+    found = constraint_violations(df, unique)
     if found:
         detail = ", ".join(f"{k}: {v}" for k, v in sorted(found.items()))
         raise ConstraintViolation(f"article table refused ({detail})")
@@ -65,12 +73,12 @@ def _layout(df: DataFrame) -> DataFrame:
 
 
 def write_articles(df: DataFrame, path: str, mode: str = "errorifexists",
-                   keep_last_seq: bool = False) -> None:
-    """Check the constraints, then write the table to ``path``."""
+                   keep_last_seq: bool = False, unique: tuple | list = UNIQUE) -> None:
+    """Check the constraints (keys in ``unique``), then write the table to ``path``."""
     ensure_settings(df.sparkSession)
     cols = schemas.ARTICLE_COLUMNS + (["last_seq"] if keep_last_seq else [])
     table = df.select(*cols)
-    check_constraints(table)
+    check_constraints(table, unique)
     (_layout(table).write.mode(mode)
      .option("parquet.bloom.filter.enabled#url", "true")
      .parquet(path))
@@ -127,7 +135,8 @@ def read_snapshot(spark: SparkSession, root: str, version: int | None = None) ->
     return read_articles(spark, version_path(root, version), with_last_seq=True)
 
 
-def write_snapshot(df: DataFrame, root: str, version: int, stage: str | None = None) -> str:
+def write_snapshot(df: DataFrame, root: str, version: int, stage: str | None = None,
+                   unique: tuple | list = UNIQUE) -> str:
     """Write the stored form of the table as ``version``; overwrites a partial attempt.
 
     With ``stage`` the table is first written there as it comes, so the
@@ -138,5 +147,5 @@ def write_snapshot(df: DataFrame, root: str, version: int, stage: str | None = N
         df.write.mode("overwrite").parquet(stage)
         df = df.sparkSession.read.schema(df.schema).parquet(stage)
     path = version_path(root, version)
-    write_articles(df, path, mode="overwrite", keep_last_seq=True)
+    write_articles(df, path, mode="overwrite", keep_last_seq=True, unique=unique)
     return path
