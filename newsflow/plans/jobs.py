@@ -170,13 +170,15 @@ def feed_snapshot_export(stocks: DataFrame, articles: DataFrame, path: str,
 
 
 def fetch_and_store(requests: DataFrame, path: str, transport: Transport = http_get,
-                    max_delay_s: float = MAX_DELAY_S, context: list[str] | None = None
-                    ) -> DataFrame:
+                    max_delay_s: float = MAX_DELAY_S, context: list[str] | None = None,
+                    lanes_per_host: int = 1) -> DataFrame:
     """Fetch the planned requests once and keep the pages as a table at ``path``.
 
-    ``context`` names request columns handed to the transport with each call.
+    ``context`` names request columns handed to the transport with each call;
+    ``lanes_per_host`` is the number of independently paced lanes per host.
     """
-    (fetch_pages(requests, transport, max_delay_s, context=context or [])
+    (fetch_pages(requests, transport, max_delay_s, context=context or [],
+                 lanes_per_host=lanes_per_host)
      .write.mode("overwrite").parquet(path))
     return requests.sparkSession.read.schema(schemas.LISTING_PAGES).parquet(path)
 
@@ -184,7 +186,8 @@ def fetch_and_store(requests: DataFrame, path: str, transport: Transport = http_
 def crawl_refresh(stocks: DataFrame, sites: DataFrame, stored: DataFrame, root: str,
                   transport: Transport = http_get, sources: list[str] | None = None,
                   max_delay_s: float = MAX_DELAY_S,
-                  request_context: DataFrame | None = None) -> DataFrame:
+                  request_context: DataFrame | None = None,
+                  lanes_per_host: int = 1) -> DataFrame:
     """One scheduled refresh: plan, fetch, extract, publish, consume, upsert, serve.
 
     Everything lands below ``root``: ``pages``, ``tasks``, ``articles``
@@ -193,6 +196,7 @@ def crawl_refresh(stocks: DataFrame, sites: DataFrame, stored: DataFrame, root:
 
     ``request_context`` (optional) is keyed by ``page_url``; it is left-joined
     to the planned requests and its other columns reach the transport.
+    ``lanes_per_host`` is the number of independently paced lanes per host.
     """
     root = root.rstrip("/")
     requests = plan_crawl(stocks, sites, sources)
@@ -200,7 +204,8 @@ def crawl_refresh(stocks: DataFrame, sites: DataFrame, stored: DataFrame, root:
     if request_context is not None:
         requests = requests.join(request_context, "page_url", "left")
         context = [c for c in request_context.columns if c != "page_url"]
-    pages = fetch_and_store(requests, f"{root}/pages", transport, max_delay_s, context)
+    pages = fetch_and_store(requests, f"{root}/pages", transport, max_delay_s, context,
+                            lanes_per_host)
     envelopes = scrape_publish_batch(pages, f"{root}/tasks", f"{root}/work/publish")
     # New messages are numbered after every position the table already used,
     # so new ids cannot collide with stored ones.

@@ -3,7 +3,10 @@
 Requests are hash-partitioned by host, so all requests to one host fall in one
 task and that task can pace them: a random pause of up to ``max_delay_s``
 before each request, as the scraper does. Different hosts are fetched in
-parallel. A failed request never stops the job: it becomes a row with
+parallel. One host usually serves most requests, so ``lanes_per_host`` (the
+scraper's parallelism setting) can split a host's requests by URL hash into
+that many lanes, each a task paced on its own; the default, one lane, fetches
+each host strictly one request at a time. A failed request never stops the job: it becomes a row with
 ``status`` (NULL when there was no answer) and ``error`` set.
 
 Fetching has side effects and Spark may run a task again, so callers should
@@ -54,7 +57,7 @@ def http_get(url: str, context: dict | None = None, user_agent: str = USER_AGENT
 
 def fetch_pages(requests: DataFrame, transport: Transport = http_get,
                 max_delay_s: float = MAX_DELAY_S, partitions: int | None = None,
-                context: Sequence[str] = ()) -> DataFrame:
+                context: Sequence[str] = (), lanes_per_host: int = 1) -> DataFrame:
     """Fetch every request (source, symbol, page_url); one listing_pages row each.
 
     ``context`` names further request columns that travel with the request and
@@ -63,10 +66,14 @@ def fetch_pages(requests: DataFrame, transport: Transport = http_get,
     place in it, so it is unique within one run.
     """
     context = list(context)
+    lane = (F.pmod(F.xxhash64("page_url", "symbol", "source"), F.lit(lanes_per_host))
+            if lanes_per_host > 1 else F.lit(0))
     todo = requests.select("source", "symbol", "page_url", *context,
-                           F.coalesce(host_of(F.col("page_url")), F.lit("")).alias("host"))
-    todo = (todo.repartition(partitions, "host") if partitions else todo.repartition("host"))
-    todo = todo.sortWithinPartitions("host")
+                           F.coalesce(host_of(F.col("page_url")), F.lit("")).alias("host"),
+                           lane.alias("lane"))
+    todo = (todo.repartition(partitions, "host", "lane") if partitions
+            else todo.repartition("host", "lane"))
+    todo = todo.sortWithinPartitions("host", "lane")
 
     def fetch(batches):
         part = TaskContext.get().partitionId()

@@ -104,3 +104,16 @@ def test_crawl_refresh_end_to_end(spark):
     assert min(new_ids) > 7 and len(new_ids) == 2
     fetched = spark.read.parquet(f"{root}/pages").collect()
     assert sorted((r.symbol, r.status) for r in fetched) == [("S1", 200), ("S2", 200), ("S3", 404)]
+
+
+def test_lanes_split_one_host_and_fetch_each_request_once(spark):
+    urls = [f"https://a.test/S{i}" for i in range(40)]
+
+    def transport(url):
+        return 200, url, None
+
+    requests = _requests(spark, [("s", url.rsplit("/", 1)[1], url) for url in urls])
+    rows = fetch_pages(requests, transport, max_delay_s=0.0, partitions=8,
+                       lanes_per_host=4).collect()
+    assert sorted(r.html for r in rows) == sorted(urls)
+    assert 1 < len({r.page_id >> 32 for r in rows}) <= 4
