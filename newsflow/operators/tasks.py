@@ -164,16 +164,27 @@ def decode_tasks(tasks: DataFrame) -> DataFrame:
         "site_name", "scraped_at")
 
 
-def accepted_arrivals(tasks: DataFrame) -> DataFrame:
-    """Accepted consume-queue messages as article rows, with their publish time.
-
-    Columns: seq, title, url, text ('' becomes NULL), site_name, symbol (the
-    envelope's, not the article's own field), scraped_at, published_at.
+def validate_tasks(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split decoded messages (see :func:`decode_messages`) into accepted and rejected.
+
+    Accepted rows become article rows: seq, title, url, text ('' becomes
+    NULL), site_name, symbol (the envelope's, not the article's own field),
+    scraped_at, published_at. Rejected rows keep seq, queue and payload byte
+    for byte, with the first failing ``reject_reason``. Every message is in
+    exactly one of the two.
     """
+    ok = F.col("reject_reason").isNull()
+    accepted = decoded.filter(ok).select(
+        "seq", "title", "url", F.nullif(F.col("text"), F.lit("")).alias("text"), "site_name",
+        "symbol", "scraped_at", "published_at")
+    rejected = decoded.filter(~ok).select("seq", "queue", "payload", "reject_reason")
+    return accepted, rejected
+
+
+def accepted_arrivals(tasks: DataFrame) -> DataFrame:
+    """Accepted consume-queue messages as article rows, with their publish time."""
     consume = tasks.filter(F.col("queue") == CONSUME_QUEUE)
-    decoded = decode_messages(consume).filter(F.col("reject_reason").isNull())
-    return decoded.select("seq", "title", "url", F.nullif(F.col("text"), F.lit("")).alias("text"),
-                          "site_name", "symbol", "scraped_at", "published_at")
+    return validate_tasks(decode_messages(consume))[0]
 
 
 def to_article_rows(tasks: DataFrame) -> DataFrame:
@@ -184,8 +195,7 @@ def to_article_rows(tasks: DataFrame) -> DataFrame:
 def rejected_tasks(tasks: DataFrame) -> DataFrame:
     """Consume-queue messages that cannot be ingested, payload kept byte for byte."""
     consume = tasks.filter(F.col("queue") == CONSUME_QUEUE)
-    return (decode_messages(consume).filter(F.col("reject_reason").isNotNull())
-            .select("seq", "queue", "payload", "reject_reason"))
+    return validate_tasks(decode_messages(consume))[1]
 
 
 def reject_summary(tasks: DataFrame) -> DataFrame:

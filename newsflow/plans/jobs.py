@@ -82,19 +82,15 @@ def consume_upsert_batch(log: DataFrame, stored: DataFrame, table_root: str, qua
     decoded_path = f"{work.rstrip('/')}/decoded/v={version}"
     tasks.decode_messages(consume).write.mode("overwrite").parquet(decoded_path)
     decoded = spark.read.parquet(decoded_path)
+    arrivals, rejected = tasks.validate_tasks(decoded)
 
-    (decoded.filter(F.col("reject_reason").isNotNull())
-     .select("seq", "queue", "payload", "reject_reason")
-     .write.mode("overwrite").parquet(store.version_path(quarantine, version)))
+    rejected.write.mode("overwrite").parquet(store.version_path(quarantine, version))
     (decoded.select(F.col("seq"), "queue", F.lit(INGEST_WORKER).alias("worker"),
                     F.col("reject_reason").isNull().alias("ok"),
                     F.lit(finished_at).cast("timestamp").alias("finished_at"),
                     F.lit(None).cast("long").alias("duration_ns"))
      .write.mode("overwrite").parquet(store.version_path(outcomes, version)))
 
-    arrivals = (decoded.filter(F.col("reject_reason").isNull())
-                .select("seq", "title", "url", F.nullif(F.col("text"), F.lit("")).alias("text"),
-                        "site_name", "symbol", "scraped_at", "published_at"))
     if verified_base:
         merge_into_snapshot(stored, arrivals, table_root, version,
                             f"{work.rstrip('/')}/delta/v={version}")
