@@ -101,9 +101,10 @@ def consume_upsert_batch(log: DataFrame, stored: DataFrame, table_root: str, qua
     return store.read_snapshot(spark, table_root, version).select(*schemas.ARTICLE_COLUMNS)
 
 
-# Largest staged size of a batch's folded arrivals that is broadcast to every
-# task of the merge; above it the merge shuffles both sides by url.
-BROADCAST_LIMIT_BYTES = 64 << 20
+# Largest staged (compressed Parquet) size of a batch's folded arrivals that is
+# broadcast to every task of the merge; in memory it is several times larger.
+# Above it the merge shuffles both sides by url.
+BROADCAST_LIMIT_BYTES = 32 << 20
 
 
 def merge_into_snapshot(stored: DataFrame, arrivals: DataFrame, table_root: str, version: int,
