@@ -80,7 +80,11 @@ def consume_upsert_batch(log: DataFrame, stored: DataFrame, table_root: str, qua
     finished_at = finished_at or dt.datetime.now(dt.timezone.utc)
     consume = log.filter(F.col("queue") == tasks.CONSUME_QUEUE)
     decoded_path = f"{work.rstrip('/')}/decoded/v={version}"
-    tasks.decode_messages(consume).write.mode("overwrite").parquet(decoded_path)
+    # Only the quarantine needs a message's payload, so accepted rows drop it.
+    decoded_full = tasks.decode_messages(consume)
+    (decoded_full.withColumn("payload", F.when(F.col("reject_reason").isNotNull(),
+                                               F.col("payload")))
+     .write.mode("overwrite").parquet(decoded_path))
     decoded = spark.read.parquet(decoded_path)
     arrivals, rejected = tasks.validate_tasks(decoded)
 
