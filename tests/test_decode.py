@@ -217,3 +217,14 @@ def test_publish_then_decode_round_trip(spark):
         assert d.reject_reason is None
         assert (d.symbol, d.title, d.url, d.text, d.site_name, d.scraped_at) == (
             r.symbol, r.title, r.url, r.text, r.site_name, r.scraped_at)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_accepted_and_rejected_partition_the_consume_queue(spark, data_root, scale):
+    log = tables.task_log(spark, folder(data_root, scale))
+    consume = {r.seq for r in log.filter(log.queue == tasks.CONSUME_QUEUE).select("seq").collect()}
+    accepted = [r.seq for r in tasks.to_article_rows(log).select("seq").collect()]
+    rejected = [r.seq for r in tasks.rejected_tasks(log).select("seq").collect()]
+    assert len(accepted) + len(rejected) == len(consume)
+    assert set(accepted) | set(rejected) == consume
+    assert not set(accepted) & set(rejected)

@@ -7,6 +7,9 @@ import pytest
 from newsflow import schemas
 from newsflow.functions.paging import page_params
 from newsflow.operators import query
+from newsflow.sources import tables
+
+from conftest import folder
 
 
 @pytest.mark.parametrize("limit, page, expected", [
@@ -57,3 +60,25 @@ def test_pages_all_keys(spark):
     got = {(r.symbol, r.position): (r.id, r.total, r.last_page)
            for r in query.news_pages_all(arts, "symbol", "10", "3").collect()}
     assert got == {("S1", i): (3 * (20 + i), 23, 3) for i in (1, 2, 3)}
+
+
+@pytest.mark.parametrize("limit", [None, "7", "50"])
+def test_all_pages_together_are_the_filtered_table(spark, data_root, limit):
+    articles = tables.article_store(spark, folder(data_root, "sf0.01"))
+    counts = {r.symbol: r.n for r in articles.groupBy("symbol").count().withColumnRenamed(
+        "count", "n").collect()}
+    symbol = max(counts, key=lambda s: (counts[s], s))
+    expected = sorted(r.id for r in articles.filter(articles.symbol == symbol).collect())
+    first = query.news_by_symbol(articles, symbol, limit, "1").first()
+    seen = []
+    for page in range(1, first.last_page + 2):
+        row = query.news_by_symbol(articles, symbol, limit, str(page)).first()
+        assert (row.total, row.last_page) == (len(expected), first.last_page)
+        seen.extend(item.id for item in row.data)
+    assert seen == expected
+    # The all-keys form gives the same rows, page by page, for every key.
+    per_key = {}
+    for page in range(1, first.last_page + 2):
+        for r in query.news_pages_all(articles, "symbol", limit, str(page)).collect():
+            per_key.setdefault(r.symbol, []).append((page, r.position, r.id))
+    assert [i for _, _, i in sorted(per_key[symbol])] == expected
