@@ -8,8 +8,10 @@ import json
 import re
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
-from newsflow.operators import tasks
+from newsflow.operators import extract, tasks
 from newsflow.sources import tables
 
 from conftest import folder
@@ -209,7 +211,6 @@ def test_publish_then_decode_round_trip(spark):
     extracted = spark.createDataFrame(
         rows, "page_id long, item_pos int, source string, symbol string, title string, "
               "url string, text string, site_name string, scraped_at timestamp")
-    from pyspark.sql import functions as F
     env = tasks.publish_tasks(extracted).withColumn("seq", F.col("item_pos").cast("long"))
     back = decoded_rows(env.select("seq", "queue", "payload"))
     for r in env.withColumn("scraped_at", F.unix_micros("scraped_at")).collect():
@@ -228,3 +229,27 @@ def test_accepted_and_rejected_partition_the_consume_queue(spark, data_root, sca
     assert len(accepted) + len(rejected) == len(consume)
     assert set(accepted) | set(rejected) == consume
     assert not set(accepted) & set(rejected)
+
+
+def test_published_envelopes_decode_back_on_pages(spark, data_root):
+    pages = tables.listing_pages(spark, folder(data_root, "sf0.01"))
+    env = tasks.publish_tasks(extract.extract_articles(pages))
+    numbered = env.withColumn(
+        "seq", F.row_number().over(Window.orderBy("page_id", "item_pos")).cast("long"))
+    decoded = tasks.decode_messages(numbered.select("seq", "queue", "payload")).select(
+        "seq", "reject_reason", *[F.col(c).alias(f"d_{c}") for c in
+                                  ("symbol", "title", "url", "text", "site_name")],
+        F.unix_micros("scraped_at").alias("d_scraped"), F.unix_micros("published_at").alias("d_pub"))
+    joined = numbered.join(decoded, "seq")
+    assert joined.count() == env.count() > 0
+    mismatched = joined.filter(
+        F.col("reject_reason").isNotNull()
+        | ~(F.col("symbol").eqNullSafe(F.col("d_symbol")) & (F.col("title") == F.col("d_title"))
+            & (F.col("url") == F.col("d_url")) & (F.col("text") == F.col("d_text"))
+            & (F.col("site_name") == F.col("d_site_name"))
+            & (F.unix_micros("scraped_at") == F.col("d_scraped"))))
+    assert mismatched.count() == 0
+    along = Window.partitionBy("page_id").orderBy("item_pos")
+    decreasing = joined.withColumn("prev", F.lag("d_pub").over(along)).filter(
+        F.col("prev") > F.col("d_pub"))
+    assert decreasing.count() == 0
