@@ -34,19 +34,20 @@ def _object(v: Column) -> Column:
     return F.try_variant_get(v, "$", "map<string,variant>")
 
 
-def _lower_keys(m: Column) -> Column:
-    return F.transform(F.map_keys(m), lambda k: F.lower(k))
+def _reversed_lower_keys(m: Column) -> Column:
+    """``m``'s keys lower-cased, last key first; computed once per map."""
+    return F.reverse(F.transform(F.map_keys(m), lambda k: F.lower(k)))
 
 
-def _get_ci(m: Column, lower_keys: Column, name: str) -> Column:
+def _get_ci(m: Column, reversed_keys: Column, name: str) -> Column:
     """Value of key ``name`` in map ``m``, matching the key case-insensitively.
 
-    ``lower_keys`` is ``m``'s keys lower-cased, in key order. When several
+    ``reversed_keys`` is :func:`_reversed_lower_keys` of ``m``. When several
     spellings are present the greatest key in byte order wins, which is the
     one Go's decoder assigns last after its sorted re-encoding.
     """
-    from_end = F.array_position(F.reverse(lower_keys), F.lit(name.lower()))
-    index = F.size(lower_keys) - from_end + 1
+    from_end = F.array_position(reversed_keys, F.lit(name.lower()))
+    index = F.size(reversed_keys) - from_end + 1
     return F.when(from_end > 0, F.element_at(F.map_values(m), index.cast("int")))
 
 
@@ -90,7 +91,7 @@ def decode_messages(tasks: DataFrame) -> DataFrame:
     base = ["seq", "queue", "payload"]
     df = spread_small(tasks).select(*base, F.try_parse_json("payload").alias("v"))
     df = df.select(*base, "v", _is_null(c("v")).alias("top_null"), _object(c("v")).alias("env"))
-    df = df.select(*base, "v", "top_null", "env", _lower_keys(c("env")).alias("env_keys"))
+    df = df.select(*base, "v", "top_null", "env", _reversed_lower_keys(c("env")).alias("env_keys"))
     df = df.select(*base, "v", "top_null", "env",
                    *[_get_ci(c("env"), c("env_keys"), k).alias(f"e_{k}") for k in ENVELOPE_KEYS])
     df = df.select("*", _object(c("e_params")).alias("params"))
@@ -98,7 +99,7 @@ def decode_messages(tasks: DataFrame) -> DataFrame:
                    _get(c("params"), "source").alias("source_v"),
                    _get(c("params"), "article").alias("article_v"))
     df = df.select("*", _object(c("article_v")).alias("article"))
-    df = df.select("*", _lower_keys(c("article")).alias("article_keys"))
+    df = df.select("*", _reversed_lower_keys(c("article")).alias("article_keys"))
     df = df.select("*", *[_get_ci(c("article"), c("article_keys"), key).alias(f"a_{name}")
                           for name, key in ARTICLE_KEYS.items()])
     valued = [f"e_{k}" for k in ENVELOPE_KEYS] + [f"a_{n}" for n in ARTICLE_KEYS] + [
