@@ -6,8 +6,9 @@ before each request, as the scraper does. Different hosts are fetched in
 parallel. One host usually serves most requests, so ``lanes_per_host`` (the
 scraper's parallelism setting) can split a host's requests by URL hash into
 that many lanes, each a task paced on its own; the default, one lane, fetches
-each host strictly one request at a time. A failed request never stops the job: it becomes a row with
-``status`` (NULL when there was no answer) and ``error`` set.
+each host strictly one request at a time. A failed request never stops the
+job: it becomes a row with ``status`` (NULL when there was no answer) and
+``error`` set.
 
 Fetching has side effects and Spark may run a task again, so callers should
 write the fetched pages out once (see ``newsflow.plans.jobs.fetch_and_store``)
