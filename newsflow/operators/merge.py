@@ -14,6 +14,12 @@ not depend on how arrivals are split into batches, nor on a batch being
 replayed. The partial aggregation before the shuffle folds a URL's repeats
 map-side, so a story that arrives very often costs one row per task, not one
 per arrival.
+
+For a small batch merged into a table already unique on url,
+:func:`fold_arrivals` and :func:`apply_folded` give the same result without
+moving the stored rows: the batch is folded per URL (a shuffle of the batch
+alone), stored rows are updated through a left join with the fold, and new
+URLs are appended.
 """
 
 from __future__ import annotations
