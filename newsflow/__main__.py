@@ -35,7 +35,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output", nargs="?")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json"])
     parser.add_argument("--master", default=None)
-    parser.add_argument("--shuffle-partitions", type=int, default=200)
+    parser.add_argument("--shuffle-partitions", type=int, default=None,
+                        help="set spark.sql.shuffle.partitions (default: leave it)")
     parser.add_argument("--list", action="store_true", help="list the queries and exit")
     args = parser.parse_args(argv)
     queries = available()
@@ -53,10 +54,15 @@ def main(argv: list[str] | None = None) -> int:
 
     from newsflow.session import build_session, ensure_settings
     if args.master:
-        spark = build_session(args.master, shuffle_partitions=args.shuffle_partitions)
+        spark = build_session(args.master, shuffle_partitions=args.shuffle_partitions or 200)
     else:
-        spark = SparkSession.builder.appName(f"newsflow-{args.query}").getOrCreate()
+        # Under spark-submit (or in a running application) use that session as
+        # it is configured, apart from the settings the engine requires.
+        spark = (SparkSession.getActiveSession()
+                 or SparkSession.builder.appName(f"newsflow-{args.query}").getOrCreate())
         ensure_settings(spark)
+        if args.shuffle_partitions:
+            spark.conf.set("spark.sql.shuffle.partitions", str(args.shuffle_partitions))
     result = queries[args.query](spark, args.folder)
     result.write.mode("errorifexists").format(args.format).save(args.output)
     return 0

@@ -23,11 +23,14 @@ def test_list_names_every_query(capsys):
 def test_runs_a_query_and_keeps_existing_output(spark, data_root):
     path = folder(data_root, "sf0.001")
     out = os.path.join(tempfile.mkdtemp(prefix="newsflow-test-"), "counts")
-    assert main(["counts_all_symbols", path, out, "--master", "local[2]"]) == 0
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    assert main(["counts_all_symbols", path, out]) == 0
+    # The running session is used as it is configured.
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
     written = spark.read.parquet(out)
     assert bag(written.collect()) == bag(runs.counts_all_symbols(spark, path).collect())
     with pytest.raises(Exception, match="already exists"):
-        main(["counts_all_symbols", path, out, "--master", "local[2]"])
+        main(["counts_all_symbols", path, out])
     assert bag(spark.read.parquet(out).collect()) == bag(written.collect())
 
 
