@@ -119,3 +119,16 @@ def test_merge_into_snapshot_refuses_a_reused_id(spark, limit):
     got = sorted((r.id, r.url, r.last_seq) for r in store.read_snapshot(spark, f"{root}/articles")
                  .collect())
     assert got == [(5, "u", 0), (6, "v", 6)]
+
+
+def test_merge_into_snapshot_of_an_empty_batch_keeps_the_table(spark):
+    root = tempfile.mkdtemp(prefix="newsflow-test-")
+    stored = spark.createDataFrame([(5, "t", "u", None, "yahoo", T, T, "S", 3),
+                                    (9, "v", "w", "x", "yahoo", T, T, "R", 0)],
+                                   schemas.STORED_ARTICLES)
+    arrivals = spark.createDataFrame(
+        [], "seq long, title string, url string, text string, site_name string, symbol string, "
+            "scraped_at timestamp, published_at timestamp")
+    jobs.merge_into_snapshot(stored, arrivals, f"{root}/articles", 4, f"{root}/stage")
+    back = store.read_snapshot(spark, f"{root}/articles", 4)
+    assert bag(back.collect()) == bag(stored.collect())
