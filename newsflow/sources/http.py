@@ -44,8 +44,10 @@ Transport = Callable[..., tuple]
 def http_get(url: str, context: dict | None = None, user_agent: str = USER_AGENT,
              timeout: float = TIMEOUT_S) -> tuple:
     """Plain GET with the standard library; request context is not used."""
-    req = urllib.request.Request(url, headers={"User-Agent": user_agent})
     try:
+        # Building the request is inside the guard too: a malformed URL is a
+        # failed request, not a failed job.
+        req = urllib.request.Request(url, headers={"User-Agent": user_agent})
         with urllib.request.urlopen(req, timeout=timeout) as resp:
             body = resp.read().decode(resp.headers.get_content_charset() or "utf-8", "replace")
             return resp.status, body, None
@@ -88,10 +90,13 @@ def fetch_pages(requests: DataFrame, transport: Transport = http_get,
                                                           batch.column("page_url").to_pylist())):
                 if max_delay_s > 0:
                     time.sleep(rng.uniform(0, max_delay_s))
-                if context:
-                    status, body, error = transport(url, {c: v[i] for c, v in extra.items()})
-                else:
-                    status, body, error = transport(url)
+                try:
+                    if context:
+                        status, body, error = transport(url, {c: v[i] for c, v in extra.items()})
+                    else:
+                        status, body, error = transport(url)
+                except Exception as err:  # a failing transport gives an error row
+                    status, body, error = None, None, str(err) or type(err).__name__
                 out["page_id"].append((part << 32) + n)
                 out["source"].append(source)
                 out["symbol"].append(symbol)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from newsflow import schemas
 from newsflow.plans import jobs
 from newsflow.sources import store
-from newsflow.sources.http import fetch_pages
+from newsflow.sources.http import fetch_pages, http_get
 
 T = dt.datetime(2026, 3, 1)
 
@@ -117,3 +117,21 @@ def test_lanes_split_one_host_and_fetch_each_request_once(spark):
                        lanes_per_host=4).collect()
     assert sorted(r.html for r in rows) == sorted(urls)
     assert 1 < len({r.page_id >> 32 for r in rows}) <= 4
+
+
+def test_http_get_turns_a_failure_into_an_error_row():
+    # A URL urllib refuses before any connection is made.
+    status, body, error = http_get("not a url")
+    assert status is None and body is None and error
+
+
+def test_a_raising_transport_gives_error_rows(spark):
+    def transport(url):
+        if url.endswith("S2"):
+            raise RuntimeError("socket closed")
+        return 200, "ok", None
+
+    requests = _requests(spark, [("s", "S1", "https://a.test/S1"), ("s", "S2", "https://a.test/S2")])
+    rows = {r.symbol: (r.status, r.html, r.error)
+            for r in fetch_pages(requests, transport, max_delay_s=0.0).collect()}
+    assert rows == {"S1": (200, "ok", None), "S2": (None, None, "socket closed")}
