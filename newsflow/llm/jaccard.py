@@ -36,7 +36,7 @@ SHINGLE_WORDS = 5
 LEAST_PERCENT = 80
 BLOCK_NODES = 256
 BLOCK_QUERIES = 2048
-COMMON_SHINGLES = 1 << 21  # how many repeated shingles the order knows, 16 MB
+COMMON_SHINGLES = 1 << 18  # how many repeated shingles the order knows, 2 MB
 COUNTED_AT_ONCE = 1 << 22
 CLASSES = 128
 
@@ -75,7 +75,7 @@ def common_shingles(texts: DataFrame, width: int, most: int = COMMON_SHINGLES) -
         if total > most:
             least = 2 ** (step["step"] + 1)
             break
-    found = repeated.where(F.col("n") >= least).select("shingle").toPandas().shingle.to_numpy(np.int64)
+    found = repeated.where(F.col("n") >= least).select("shingle").toArrow().column(0).to_numpy()
     return np.sort(found.view(np.uint64))
 
 
@@ -204,6 +204,7 @@ def similar_texts(docs: DataFrame, percent: int = LEAST_PERCENT, width: int = SH
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     common = sc.broadcast(common_shingles(texts.select("text"), width))
     rows = stage(texts.mapInArrow(_describe(width, percent, common), NODES), "shingle-nodes")
+    common.destroy()
 
     # First shingles that several nodes have, and the node's most popular one of them.
     postings = rows.where("node is not null").select("node", "n", F.explode("first").alias("shingle"))
