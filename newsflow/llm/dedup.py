@@ -25,6 +25,7 @@ from newsflow.llm.corpus import read_table, stage
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 ROWS_OUT = 20_000
+OPENING_CHARS = 32
 
 FOUND = "text_sha256 string, keep_id long, kept boolean, run_size long, shard int, at_border boolean"
 
@@ -75,11 +76,15 @@ def find_copies(docs: DataFrame, carry: list[str] | None = None, name: str = "ex
     """
     fields = [F.col("doc_id").cast("long").alias("doc_id"), *[F.col(c) for c in carry or [] if c != "doc_id"]]
     text = F.regexp_replace(F.coalesce(F.col("text").cast("string"), F.lit("")), WHITE_SPACE, " ")
-    rows = docs.select(text.alias("text"), F.struct(*fields).alias("row"))
-    order = [F.col("text"), F.col("row.doc_id").asc_nulls_last()]
+    rows = (docs.select(text.alias("text"), F.struct(*fields).alias("row"))
+            .withColumns({"opening": F.left("text", F.lit(OPENING_CHARS)), "hash": F.xxhash64("text")}))
+    # Splitters are sampled to the driver, so they hold the opening of a text
+    # and its hash in place of the whole.
+    opening, last = [F.col("opening"), F.col("hash")], F.col("row.doc_id").asc_nulls_last()
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     schema = f"row {rows.schema['row'].dataType.simpleString()}, {FOUND}"
-    runs = stage(rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+    runs = stage(rows.repartitionByRange(partitions, *opening, last)
+                 .sortWithinPartitions(*opening, "text", last).select("text", "row")
                  .mapInArrow(_runs, schema), name)
 
     # Runs at partition borders: at most two for each partition.
