@@ -11,6 +11,10 @@ from newsflow.session import ensure_settings, work_dir
 ROWS_PER_BATCH = 1024
 
 
+# Lets the shuffle files of a query go as soon as its result is written.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def prepare(spark: SparkSession) -> None:
     """Ship the package to the workers and bound the rows of an Arrow batch."""
     ensure_settings(spark)
@@ -32,5 +36,10 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = work_dir(spark, name)
     schema = df.schema
-    df.write.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(schema).parquet(path)
