@@ -207,11 +207,13 @@ def similar_texts(docs: DataFrame, percent: int = LEAST_PERCENT, width: int = SH
     common.destroy()
 
     # First shingles that several nodes have, and the node's most popular one of them.
-    postings = rows.where("node is not null").select("node", "n", F.explode("first").alias("shingle"))
+    # Both sides of the join read one shuffle.
+    postings = (rows.where("node is not null").select("node", "n", F.explode("first").alias("shingle"))
+                .repartition("shingle"))
     shared = (postings.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high"),
                                               F.count(F.lit(1)).alias("popular"))
               .where("low <> high").select("shingle", "popular"))
-    postings = stage(postings.join(stage(shared, "shared-shingles"), "shingle"), "postings")
+    postings = stage(postings.join(shared, "shingle"), "postings")
     homes = postings.groupBy("node").agg(F.max(F.struct("popular", "shingle"))["shingle"].alias("home"),
                                          F.first("n").alias("n"))
     homes = stage(homes, "homes")
