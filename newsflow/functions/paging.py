@@ -12,16 +12,18 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-_INTEGER = re.compile(r"[+-]?[0-9]+")
+# Past leading zeros, a 64-bit integer has at most 19 digits.
+_INTEGER = re.compile(r"([+-]?)0*([0-9]{1,19})")
 INT64_MIN, INT64_MAX = -(1 << 63), (1 << 63) - 1
 
 DEFAULT_LIMIT, MAX_LIMIT, DEFAULT_PAGE = 10, 50, 1
 
 
 def parse_int(raw: str | None, default: int) -> int:
-    if raw is None or not _INTEGER.fullmatch(raw):
+    found = _INTEGER.fullmatch(raw or "")
+    if not found:
         return default
-    value = int(raw)
+    value = int(found[1] + found[2])
     return value if INT64_MIN <= value <= INT64_MAX else default
 
 

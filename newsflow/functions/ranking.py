@@ -1,11 +1,9 @@
-"""Rows at given positions of a globally sorted DataFrame, without one big task.
+"""Rows at given positions of a sorted table, without one big task.
 
-A shallow page (positions up to ``TOP_K_ROWS``) is a top-k: each partition
-keeps its best rows and one task merges them. A deep page would make that
-merge hold every row before it, so instead the rows are range-partitioned and
-sorted on the key, each partition's row count is taken (one small row per
-partition reaches the driver), and each task numbers its own rows from the
-running total of the partitions before it and keeps those in range.
+Positions are found by counting. Ids are whole numbers and unique, so a range of
+``2 ** RANGE_BITS`` ids holds at most as many rows. Rows are counted per range,
+the running total says at which position each range starts, and only the ranges
+that overlap the wanted positions are sorted and numbered, each on its own.
 """
 
 from __future__ import annotations
@@ -16,67 +14,56 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from newsflow.session import checkpoint_root
+from newsflow.session import ensure_checkpoint_root
 
-TOP_K_ROWS = 100_000
+RANGE_BITS = 20
 
 
 def rows_in_positions(df: DataFrame, key: str, first: int, last: int) -> DataFrame:
-    """Rows of ``df`` whose 1-based position in ascending ``key`` order is in [first, last].
+    """For each value of ``key``, its rows from position ``first`` to ``last`` by ascending ``id``.
 
-    ``key`` must be unique. Adds an integer column ``position``.
+    Adds ``position``, counted from 1 within the value, and ``total``, the rows of
+    the value. ``id`` must be unique; rows without a key are left out.
     """
-    if last < first or last < 1:
-        return df.limit(0).withColumn("position", F.lit(None).cast("long"))
-    if last <= TOP_K_ROWS:
-        page = df.orderBy(key).offset(first - 1).limit(last - first + 1)
-        # At most one page of rows is left, so numbering them in one window is cheap.
-        position = F.row_number().over(Window.orderBy(key)) + F.lit(first - 1)
-        return page.withColumn("position", position.cast("long"))
-    return _deep_positions(df, key, first, last)
+    ranges = [key, "id_range"]
+    ranged = df.withColumn("id_range", F.shiftright("id", RANGE_BITS))
+    counts = ranged.groupBy(*ranges).agg(F.count(F.lit(1)).alias("n"))
+    of_key = Window.partitionBy(key)
+    placed = (counts.withColumn("upto", F.sum("n").over(of_key.orderBy("id_range")))
+              .withColumn("total", F.sum("n").over(of_key)))
+    wanted = (placed.where((F.col("upto") >= first) & (F.col("upto") - F.col("n") < last))
+              .select(*ranges, (F.col("upto") - F.col("n")).alias("before"), "total"))
+    place = F.row_number().over(Window.partitionBy(*ranges).orderBy("id"))
+    return (ranged.join(wanted, ranges).withColumn("position", F.col("before") + place)
+            .where(F.col("position").between(first, last)).drop("id_range", "before"))
 
 
 def number_rows(df: DataFrame, keys: list[str], start: int = 1) -> DataFrame:
     """All rows of ``df`` numbered consecutively in ascending ``keys`` order.
 
     Adds a long column ``position`` counting from ``start``. ``keys`` must
-    identify rows uniquely for the numbering to be deterministic.
+    identify rows uniquely for the numbering to be deterministic. Rows are range-
+    partitioned and sorted; each partition's count (one small row) reaches the
+    driver, and each task numbers on from the partitions before it.
     """
-    return _numbered(df, keys, start, None, None)
-
-
-def _deep_positions(df: DataFrame, key: str, first: int, last: int) -> DataFrame:
-    return _numbered(df, [key], 1, first, last)
-
-
-def _numbered(df: DataFrame, keys: list[str], start: int, first, last) -> DataFrame:
-    spark = df.sparkSession
-    ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    if checkpoint_root(spark):
-        # Counting and numbering must see identical partitions.
-        ordered = ordered.checkpoint(eager=True)
+    ensure_checkpoint_root(df.sparkSession)
+    # Counting and numbering must see identical partitions.
+    ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys).checkpoint(eager=True)
     counts = {r["pid"]: r["n"] for r in
               ordered.groupBy(F.spark_partition_id().alias("pid")).agg(F.count(F.lit(1)).alias("n"))
               .collect()}
-    starts, running = {}, 0
+    starts, running = {}, start
     for pid in range(ordered.rdd.getNumPartitions()):
         starts[pid] = running
         running += counts.get(pid, 0)
-    lo_pos = 1 if first is None else first
-    hi_pos = running if last is None else last
     out_schema = T.StructType(ordered.schema.fields + [T.StructField("position", T.LongType())])
 
-    def select_positions(batches):
-        pid = TaskContext.get().partitionId()
-        seen = starts.get(pid, 0)
+    def number(batches):
+        at = starts.get(TaskContext.get().partitionId(), start)
         for batch in batches:
-            n = batch.num_rows
-            lo, hi = max(lo_pos - seen - 1, 0), min(hi_pos - seen, n)
-            if lo < hi:
-                part = batch.slice(lo, hi - lo)
-                pos = pa.array(range(seen + lo + start, seen + hi + start), pa.int64())
-                yield pa.RecordBatch.from_arrays(part.columns + [pos],
-                                                 names=part.schema.names + ["position"])
-            seen += n
+            positions = pa.array(range(at, at + batch.num_rows), pa.int64())
+            yield pa.RecordBatch.from_arrays(batch.columns + [positions],
+                                             names=batch.schema.names + ["position"])
+            at += batch.num_rows
 
-    return ordered.mapInArrow(select_positions, out_schema)
+    return ordered.mapInArrow(number, out_schema)

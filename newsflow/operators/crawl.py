@@ -1,23 +1,17 @@
 """Crawl planning: which listing URLs to fetch for which symbols.
 
-The site-rule table is tiny and fixed. Its enabled rows are read once (after a
-size check) and attached to every watchlist row as a literal array that is
-exploded in place, so pairing rules with symbols needs no join and no shuffle;
-the watchlist side keeps its own partitioning. All comparisons of symbols and
-names are exact: case and white space count.
+A plan has a request for every enabled symbol and rule, which is a plain cross
+join of the two tables; Spark picks how to run it from their sizes. All
+comparisons of symbols and names are exact: case and white space count.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 PLACEHOLDER = "&1"
 
-# Largest number of rules attached to every watchlist row as a literal.
-MAX_RULES = 10_000
-
 
 def enabled_stocks(stocks: DataFrame) -> DataFrame:
     """Watchlist rows that are switched on; repeated symbols stay repeated."""
@@ -28,24 +22,9 @@ def enabled_rules(sites: DataFrame) -> DataFrame:
     return sites.filter(F.col("enabled"))
 
 
-def _rule_literal(rules: DataFrame) -> F.Column:
-    """The rows of a small rule frame as one literal array of structs."""
-    rows = rules.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} enabled site rules")
-    fields = rules.schema.fields
-    structs = [F.struct(*[F.lit(r[f.name]).cast(f.dataType).alias(f.name) for f in fields])
-               for r in rows]
-    if not structs:
-        return F.array().cast(T.ArrayType(T.StructType(fields)))
-    return F.array(*structs)
-
-
 def _pair_with_rules(stocks: DataFrame, rules: DataFrame) -> DataFrame:
     """Every enabled watchlist row once per rule row (repeated rows stay)."""
-    return (enabled_stocks(stocks)
-            .select("symbol", F.explode(_rule_literal(rules)).alias("rule"))
-            .select("symbol", "rule.*"))
+    return enabled_stocks(stocks).select("symbol").crossJoin(rules)
 
 
 _AUTHORITY = r"^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)"

@@ -99,7 +99,8 @@ def news_page(articles: DataFrame, column: str, value: str, limit: str | None =
     if p.first > total:
         rows = matching.limit(0)
     else:
-        rows = rows_in_positions(matching.select(*FEED_FIELDS), "id", p.first, p.last)
+        feed = matching.select(*FEED_FIELDS, F.col(column).alias("feed_key"))
+        rows = rows_in_positions(feed, "feed_key", p.first, p.last)
     last_page = -(-total // p.limit)
     data = rows.agg(F.sort_array(F.collect_list(_feed_struct())).alias("data"))
     return data.select(
@@ -123,17 +124,13 @@ def news_pages_all(articles: DataFrame, column: str, limit: str | None = None,
     """The same feed page for every value of ``column`` in one job.
 
     One row per article on the page: the key, its 1-based position on the page,
-    id, the key's total and last page. The row-number filter becomes a
-    per-partition group limit before the shuffle, so a hot key sends at most
-    one page depth of rows per task.
+    id, the key's total and last page. However deep the page and however long the
+    feed of a key, only rows near the page are sorted.
     """
     p = page_params(limit, page)
-    w = Window.partitionBy(column).orderBy("id")
-    ranked = (articles.select(column, "id", F.row_number().over(w).alias("rn"))
-              .filter((F.col("rn") >= p.first) & (F.col("rn") <= p.last)))
-    totals = articles.groupBy(column).agg(F.count(F.lit(1)).alias("total"))
-    return ranked.join(totals, column).select(
-        column, (F.col("rn") - F.lit(p.first - 1)).cast("int").alias("position"), "id", "total",
+    rows = rows_in_positions(articles.select(column, "id"), column, p.first, p.last)
+    return rows.select(
+        column, (F.col("position") - F.lit(p.first - 1)).cast("int").alias("position"), "id", "total",
         _ceil_div(F.col("total"), p.limit).alias("last_page"))
 
 

@@ -51,6 +51,25 @@ def _get_ci(m: Column, reversed_keys: Column, name: str) -> Column:
     return F.when(from_end > 0, F.element_at(F.map_values(m), index.cast("int")))
 
 
+def _last_spelling(m: Column, written_keys: Column, name: str) -> Column:
+    """Value of the key of ``m`` that was written last among the spellings of ``name``."""
+    spellings = F.filter(written_keys, lambda k: F.lower(k) == name.lower())
+    return F.try_element_at(m, F.try_element_at(spellings, F.lit(-1)))
+
+
+def _whole_json(payload: Column) -> Column:
+    """The JSON value of ``payload``, NULL if anything but white space follows it.
+
+    The parser stops after the first value. Put first in an array that a
+    checksum of the payload closes, a payload that ends early or holds several
+    values moves the checksum from its place.
+    """
+    seal = F.md5(payload)
+    sealed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"'), seal, F.lit('"]')))
+    whole = F.try_variant_get(sealed, "$[1]", "string") == seal
+    return F.when(whole, F.try_parse_json(payload))
+
+
 def _get(m: Column, name: str) -> Column:
     return F.try_element_at(m, F.lit(name))
 
@@ -89,11 +108,11 @@ def decode_messages(tasks: DataFrame) -> DataFrame:
     ensure_settings(tasks.sparkSession)
     c = F.col
     base = ["seq", "queue", "payload"]
-    df = spread_small(tasks).select(*base, F.try_parse_json("payload").alias("v"))
+    df = spread_small(tasks).select(*base, _whole_json(F.col("payload")).alias("v"))
     df = df.select(*base, "v", _is_null(c("v")).alias("top_null"), _object(c("v")).alias("env"))
-    df = df.select(*base, "v", "top_null", "env", _reversed_lower_keys(c("env")).alias("env_keys"))
+    df = df.select(*base, "v", "top_null", "env", F.json_object_keys("payload").alias("env_keys"))
     df = df.select(*base, "v", "top_null", "env",
-                   *[_get_ci(c("env"), c("env_keys"), k).alias(f"e_{k}") for k in ENVELOPE_KEYS])
+                   *[_last_spelling(c("env"), c("env_keys"), k).alias(f"e_{k}") for k in ENVELOPE_KEYS])
     df = df.select("*", _object(c("e_params")).alias("params"))
     df = df.select("*", _get(c("params"), "symbol").alias("symbol_v"),
                    _get(c("params"), "source").alias("source_v"),

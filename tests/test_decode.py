@@ -60,6 +60,17 @@ def get_ci(obj, name):
     return (True, obj[max(keys)]) if keys else (False, None)
 
 
+# An invented message with every part that is needed.
+GOOD = ('{"type": "consume", "params": {"symbol": "S", "source": "yahoo", "article": '
+        '{"Title": "t", "URL": "u", "scraped_at": "2026-03-01T00:00:00Z"}}}')
+
+
+def last_spelling(obj, name):
+    """The value of the spelling of ``name`` that a document writes last."""
+    keys = [k for k in obj if k.lower() == name]
+    return (True, obj[keys[-1]]) if keys else (False, None)
+
+
 def reject(value):
     raise ValueError(value)
 
@@ -74,16 +85,16 @@ def py_decode(payload):
         return ("bad_json",) + (None,) * 7
     doc = doc or {}
     ok = True
-    has, v = get_ci(doc, "type")
+    has, v = last_spelling(doc, "type")
     ok &= not has or v is None or isinstance(v, str)
     typ = v if isinstance(v, str) else ""
-    has, v = get_ci(doc, "created_at")
+    has, v = last_spelling(doc, "created_at")
     ok &= not has or v is None or (isinstance(v, str) and parse_time(v) is not None)
-    has, v = get_ci(doc, "id")
+    has, v = last_spelling(doc, "id")
     ok &= not has or v is None or isinstance(v, str)
-    has, v = get_ci(doc, "priority")
+    has, v = last_spelling(doc, "priority")
     ok &= not has or v is None or (isinstance(v, int) and not isinstance(v, bool))
-    has, params = get_ci(doc, "params")
+    has, params = last_spelling(doc, "params")
     ok &= not has or params is None or isinstance(params, dict)
     if not ok:
         return ("bad_json",) + (None,) * 7
@@ -253,3 +264,14 @@ def test_published_envelopes_decode_back_on_pages(spark, data_root):
     decreasing = joined.withColumn("prev", F.lag("d_pub").over(along)).filter(
         F.col("prev") > F.col("d_pub"))
     assert decreasing.count() == 0
+
+
+@pytest.mark.parametrize("payload, accepted", [
+    (GOOD, True), (GOOD + " \n", True), (GOOD + " garbage", False), (GOOD + "{}", False),
+    (GOOD + "}", False), (GOOD + "," + GOOD, False), (GOOD + "],[" + GOOD, False), (GOOD + "]", False),
+    (GOOD[:-1] + ', "Type": "other"}', False), ('{"Type": "other", ' + GOOD[1:], True),
+])
+def test_whole_payload_and_last_spelling_count(spark, payload, accepted):
+    log = spark.createDataFrame([(1, "task:consume", payload)], "seq long, queue string, payload string")
+    row = tasks.decode_tasks(log).first()
+    assert (row.reject_reason is None) == accepted

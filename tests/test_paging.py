@@ -47,13 +47,27 @@ def test_news_page(spark, total, limit, page, rows, per_page, current, last):
     assert all(d.text is None or d.text != "" for d in r.data)
 
 
-def test_deep_page_uses_positions(spark, monkeypatch):
+def test_page_that_spans_id_ranges(spark, monkeypatch):
     from newsflow.functions import ranking
-    monkeypatch.setattr(ranking, "TOP_K_ROWS", 5)
+    monkeypatch.setattr(ranking, "RANGE_BITS", 4)
     r = query.news_by_symbol(_articles(spark, 74), "S1", "10", "3").collect()[0]
     assert [d.id for d in r.data] == [3 * i for i in range(21, 31)]
 
 
+def test_page_far_past_the_first_hundred_thousand_rows(spark):
+    articles = spark.range(1, 3_000_000, 2).selectExpr(
+        "id", "'t' as title", "concat('u', id) as url", "'' as text", "'s' as site_name",
+        "timestamp '2026-03-01' as scraped_at", "timestamp '2026-03-01' as created_at", "'S1' as symbol")
+    r = query.news_by_symbol(articles, "S1", "10", "150000").first()
+    assert [d.id for d in r.data] == [2 * i + 1 for i in range(1_499_990, 1_500_000)]
+    got = query.news_pages_all(articles, "symbol", "10", "150000").collect()
+    assert sorted((r.position, r.id) for r in got) == [(i + 1, 2_999_981 + 2 * i) for i in range(10)]
+
+
+def test_integers_of_any_length():
+    assert page_params("0" * 5000 + "7", "9" * 5000) == page_params("7", None)
+
+
 def test_pages_all_keys(spark):
     arts = _articles(spark, 23).unionByName(_articles(spark, 4, "S2").selectExpr(
         "id + 1000 as id", "title", "url", "text", "site_name", "scraped_at", "created_at", "symbol"))

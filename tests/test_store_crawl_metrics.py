@@ -132,3 +132,12 @@ def test_merge_into_snapshot_of_an_empty_batch_keeps_the_table(spark):
     jobs.merge_into_snapshot(stored, arrivals, f"{root}/articles", 4, f"{root}/stage")
     back = store.read_snapshot(spark, f"{root}/articles", 4)
     assert bag(back.collect()) == bag(stored.collect())
+
+
+def test_more_rules_than_symbols(spark):
+    stocks = spark.createDataFrame([("A", "a", True), ("B", "b", False)], "symbol string, name string, enabled boolean")
+    sites = spark.range(10_001).selectExpr(
+        "cast(id as int) as pos", "concat('site', id) as name", "'https://x.example/&1' as url",
+        "cast(null as array<string>) as allowed_domains", "true as enabled")
+    built = crawl.build_urls(stocks, sites)
+    assert built.count() == 10_001 and built.select("page_url").distinct().first()[0] == "https://x.example/A"
