@@ -137,13 +137,13 @@ def _within_bound(percent: int):
 
 
 def _compare(percent: int):
-    """Links between the members of a block and its queries, as a spanning set."""
+    """Links among the members of a block and to its queries, as a spanning set."""
     def compare(rows: pa.Table) -> pa.Table:
         nodes = rows.column("node").to_numpy()
         member = rows.column("member").to_numpy()
         sets = [np.frombuffer(s, dtype=np.int64) for s in rows.column("shingles").to_pylist()]
         sizes = np.array([len(s) for s in sets])
-        left, right = np.flatnonzero(member), np.flatnonzero(~member)
+        left, right = np.flatnonzero(member), np.arange(len(nodes))
         root = np.arange(len(nodes))
         for a in range(0, len(right), BLOCK_NODES):
             part = right[a:a + BLOCK_NODES]
@@ -208,15 +208,16 @@ def similar_texts(docs: DataFrame, percent: int = LEAST_PERCENT, width: int = SH
 
     # First shingles that several nodes have, and the node's most popular one of them.
     # Both sides of the join read one shuffle.
-    postings = (rows.where("node is not null").select("node", "n", F.explode("first").alias("shingle"))
+    postings = (rows.where("node is not null").select("node", F.explode("first").alias("shingle"))
                 .repartition("shingle"))
     shared = (postings.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high"),
                                               F.count(F.lit(1)).alias("popular"))
               .where("low <> high").select("shingle", "popular"))
     postings = stage(postings.join(shared, "shingle"), "postings")
-    homes = postings.groupBy("node").agg(F.max(F.struct("popular", "shingle"))["shingle"].alias("home"),
-                                         F.first("n").alias("n"))
-    homes = stage(homes, "homes")
+    counts = stage(rows.where("node is not null").groupBy("node").agg(
+        F.first("counts").alias("counts"), F.first("n").alias("n"), F.min("doc_id").alias("doc_id")), "node-counts")
+    homes = postings.groupBy("node").agg(F.max(F.struct("popular", "shingle"))["shingle"].alias("home"))
+    homes = stage(homes.join(counts.select("node", "n"), "node"), "homes")
     blocks = homes.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / BLOCK_NODES).alias("blocks"))
     members = homes.join(stage(blocks, "blocks"), "home").select(
         "node", "n", F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("blocks"))).alias("block"))
@@ -227,21 +228,19 @@ def similar_texts(docs: DataFrame, percent: int = LEAST_PERCENT, width: int = SH
     matrix = placed.groupBy("shingle", "block").agg(F.min("n").alias("least_n"), F.max("n").alias("most_n"))
     matrix = stage(matrix.withColumnRenamed("block", "group"), "token-groups")
     fits = (100 * F.col("n") >= percent * F.col("least_n")) & (100 * F.col("most_n") >= percent * F.col("n"))
-    queries = (placed.join(matrix, "shingle").where((F.col("group") <= F.col("block")) & fits)
+    queries = (placed.join(matrix, "shingle").where((F.col("group") < F.col("block")) & fits)
                .select(F.col("group").alias("block"), "node", "n").distinct())
 
-    counts = stage(rows.where("node is not null").groupBy("node").agg(
-        F.first("counts").alias("counts"), F.min("doc_id").alias("doc_id")), "node-counts")
     block_counts = stage(members.join(counts, "node").select("block", "counts").groupBy("block")
                          .applyInArrow(_largest_counts, "block long, block_counts binary"), "block-counts")
     opened = stage(queries.join(counts.select("node", "counts"), "node").join(block_counts, "block")
                    .select("block", "node", "n", "counts", "block_counts")
                    .mapInArrow(_within_bound(percent), "block long, node long"), "opened")
-    # A block that only its single member would open stays shut.
-    busy = opened.groupBy("block").agg(F.count(F.lit(1)).alias("queries"))
-    alone = members.groupBy("block").agg(F.count(F.lit(1)).alias("members"))
-    busy = stage(busy.join(alone, "block").where("queries > 1 or members > 1")
-                 .select("block", F.ceil(F.col("queries") / BLOCK_QUERIES).alias("parts")), "busy-blocks")
+    # A block with one member that nothing asks for stays shut.
+    asking = opened.groupBy("block").agg(F.count(F.lit(1)).alias("queries"))
+    busy = members.groupBy("block").agg(F.count(F.lit(1)).alias("members")).join(asking, "block", "left")
+    busy = stage(busy.where("queries > 0 or members > 1").select(
+        "block", F.ceil(F.coalesce("queries", F.lit(1)) / BLOCK_QUERIES).alias("parts")), "busy-blocks")
     asked = opened.join(busy, "block").select(
         "block", "node", F.pmod(F.xxhash64("node"), F.col("parts")).alias("part"), F.lit(False).alias("member"))
     inside = members.join(busy, "block").select(
@@ -265,7 +264,7 @@ def keep_one_of_each(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame
     """The rows of ``docs`` without those that a similar text stands for.
 
     Of a component's rows those with its smallest doc_id stay, all columns with
-    them; so do texts without words, and groups whose rows have no doc_id.
+    them; so do texts without words, and rows without a doc_id.
     """
     found = similar_texts(docs, percent)
     gone = stage(found.where("component_id <> doc_id").select("doc_id").distinct(), "similar-ids")
