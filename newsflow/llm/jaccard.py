@@ -40,7 +40,7 @@ COMMON_SHINGLES = 1 << 18  # how many repeated shingles the order knows, 2 MB
 COUNTED_AT_ONCE = 1 << 22
 CLASSES = 128
 
-NODES = "doc_id long, node long, n long, counts binary, first array<long>"
+NODES = "doc_id long, text_key long, node long, n long, counts binary, first array<long>"
 
 
 def _repeated(width: int):
@@ -91,8 +91,8 @@ def _describe(width: int, percent: int, common) -> object:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = common.value
         for batch in batches:
-            ids = batch.column(0)
-            for row, sizes, shingles in shingle_sets(batch.column(1), width):
+            ids, keys = batch.column(0), batch.column(1)
+            for row, sizes, shingles in shingle_sets(batch.column(2), width):
                 rows = np.repeat(np.arange(len(sizes)), sizes)
                 ends = np.cumsum(sizes)
                 nodes = _node_numbers(sizes, shingles)
@@ -108,17 +108,33 @@ def _describe(width: int, percent: int, common) -> object:
                 first = order[place < np.repeat(needed, sizes)]
                 taken = np.minimum(needed, sizes)
                 yield pa.RecordBatch.from_arrays(
-                    [ids.slice(row, len(sizes)), pa.array(nodes, mask=sizes == 0), pa.array(sizes),
+                    [ids.slice(row, len(sizes)), keys.slice(row, len(sizes)), pa.array(nodes, mask=sizes == 0), pa.array(sizes),
                      pa.array([c.tobytes() for c in counts], pa.binary()),
                      pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(taken)), pa.int32()),
                                               pa.array(shingles[first].view(np.int64)))],
-                    names=["doc_id", "node", "n", "counts", "first"])
+                    names=["doc_id", "text_key", "node", "n", "counts", "first"])
     return describe
 
 
-def _largest_counts(rows: pa.Table) -> pa.Table:
-    counts = np.frombuffer(b"".join(rows.column("counts").to_pylist()), dtype="<u2").reshape(-1, CLASSES)
-    return pa.table({"block": rows.column("block")[:1], "block_counts": pa.array([counts.max(axis=0).tobytes()], pa.binary())})
+def _weigh(percent: int):
+    """Which members of a block may be similar to another one, and the block's largest counts.
+
+    Two texts share at most the smaller count of each class. The first row has
+    the block's counts.
+    """
+    def weigh(rows: pa.Table) -> pa.Table:
+        counts = np.frombuffer(b"".join(rows.column("counts").to_pylist()), dtype="<u2").reshape(-1, CLASSES)
+        sizes, full = counts.sum(axis=1, dtype=np.int64), (counts == 0xFFFF).any(axis=1)
+        near = full & (len(rows) > 1)
+        for i in range(len(rows) - 1):
+            shared = np.minimum(counts[i], counts[i + 1:]).sum(axis=1, dtype=np.int64)
+            fits = full[i + 1:] | full[i] | (100 * shared >= percent * (sizes[i] + sizes[i + 1:] - shared))
+            near[i] |= fits.any()
+            near[i + 1:] |= fits
+        largest = [counts.max(axis=0).tobytes()] + [None] * (len(rows) - 1)
+        return pa.table({"block": rows.column("block"), "node": rows.column("node"), "near": near,
+                         "block_counts": pa.array(largest, pa.binary())})
+    return weigh
 
 
 def _within_bound(percent: int):
@@ -136,12 +152,15 @@ def _within_bound(percent: int):
     return keep
 
 
-def _compare(percent: int):
+def _compare(percent: int, width: int):
     """Links among the members of a block and to its queries, as a spanning set."""
     def compare(rows: pa.Table) -> pa.Table:
-        nodes = rows.column("node").to_numpy()
-        member = rows.column("member").to_numpy()
-        sets = [np.frombuffer(s, dtype=np.int64) for s in rows.column("shingles").to_pylist()]
+        # Repeated rows bring the text of a node several times.
+        nodes, once = np.unique(rows.column("node").to_numpy(), return_index=True)
+        member = rows.column("member").to_numpy()[once]
+        sets = []
+        for _, sizes, shingles in shingle_sets(rows.column("text").take(pa.array(once)), width):
+            sets += np.split(shingles, np.cumsum(sizes)[:-1])
         sizes = np.array([len(s) for s in sets])
         left, right = np.flatnonzero(member), np.arange(len(nodes))
         root = np.arange(len(nodes))
@@ -181,18 +200,6 @@ def _shared(left: list[np.ndarray], right: list[np.ndarray], width: int = 4096)
     return shared.astype(np.int64)
 
 
-def _sets(width: int):
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, sizes, shingles in shingle_sets(batch.column(0), width):
-                ends = np.cumsum(sizes)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(_node_numbers(sizes, shingles)),
-                     pa.array([shingles[a:b].tobytes() for a, b in zip(ends - sizes, ends)], pa.binary())],
-                    names=["node", "shingles"])
-    return sets
-
-
 def similar_texts(docs: DataFrame, percent: int = LEAST_PERCENT, width: int = SHINGLE_WORDS) -> DataFrame:
     """doc_id, n_shingles and component_id of each row of ``docs`` (doc_id, text).
 
@@ -201,7 +208,8 @@ def similar_texts(docs: DataFrame, percent: int = LEAST_PERCENT, width: int = SH
     without one.
     """
     sc = docs.sparkSession.sparkContext
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    text = F.col("text").cast("string")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
     common = sc.broadcast(common_shingles(texts.select("text"), width))
     rows = stage(texts.mapInArrow(_describe(width, percent, common), NODES), "shingle-nodes")
     common.destroy()
@@ -215,7 +223,8 @@ def similar_texts(docs: DataFrame, percent: int = LEAST_PERCENT, width: int = SH
               .where("low <> high").select("shingle", "popular"))
     postings = stage(postings.join(shared, "shingle"), "postings")
     counts = stage(rows.where("node is not null").groupBy("node").agg(
-        F.first("counts").alias("counts"), F.first("n").alias("n"), F.min("doc_id").alias("doc_id")), "node-counts")
+        F.first("counts").alias("counts"), F.first("n").alias("n"),
+        F.min(F.struct("doc_id", "text_key")).alias("source")), "node-counts")
     homes = postings.groupBy("node").agg(F.max(F.struct("popular", "shingle"))["shingle"].alias("home"))
     homes = stage(homes.join(counts.select("node", "n"), "node"), "homes")
     blocks = homes.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / BLOCK_NODES).alias("blocks"))
@@ -231,29 +240,30 @@ def similar_texts(docs: DataFrame, percent: int = LEAST_PERCENT, width: int = SH
     queries = (placed.join(matrix, "shingle").where((F.col("group") < F.col("block")) & fits)
                .select(F.col("group").alias("block"), "node", "n").distinct())
 
-    block_counts = stage(members.join(counts, "node").select("block", "counts").groupBy("block")
-                         .applyInArrow(_largest_counts, "block long, block_counts binary"), "block-counts")
+    weighed = stage(members.join(counts.select("node", "counts"), "node").select("block", "node", "counts")
+                    .groupBy("block").applyInArrow(_weigh(percent), "block long, node long, near boolean, block_counts binary"),
+                    "weighed-members")
+    block_counts = weighed.where("block_counts is not null").select("block", "block_counts")
     opened = stage(queries.join(counts.select("node", "counts"), "node").join(block_counts, "block")
                    .select("block", "node", "n", "counts", "block_counts")
                    .mapInArrow(_within_bound(percent), "block long, node long"), "opened")
-    # A block with one member that nothing asks for stays shut.
-    asking = opened.groupBy("block").agg(F.count(F.lit(1)).alias("queries"))
-    busy = members.groupBy("block").agg(F.count(F.lit(1)).alias("members")).join(asking, "block", "left")
-    busy = stage(busy.where("queries > 0 or members > 1").select(
-        "block", F.ceil(F.coalesce("queries", F.lit(1)) / BLOCK_QUERIES).alias("parts")), "busy-blocks")
-    asked = opened.join(busy, "block").select(
+    # A block that nothing asks for holds only its members that may be similar to one another.
+    asking = stage(opened.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / BLOCK_QUERIES).alias("parts")), "asked-blocks")
+    asked = opened.join(asking, "block").select(
         "block", "node", F.pmod(F.xxhash64("node"), F.col("parts")).alias("part"), F.lit(False).alias("member"))
-    inside = members.join(busy, "block").select(
-        "block", "node", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.lit(True).alias("member"))
-    uses = stage(asked.unionByName(inside), "comparisons")
-
-    # The whole sets of the nodes to compare, from one text of each.
-    wanted = stage(uses.select("node").distinct().join(counts.select("node", F.col("doc_id").alias("wanted")), "node")
-                   .select("wanted").distinct(), "wanted-texts")
-    sets = stage(texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi").select("text")
-                 .mapInArrow(_sets(width), "node long, shingles binary"), "shingle-sets")
-    links = stage(uses.join(sets, "node").groupBy("block", "part").applyInArrow(_compare(percent), "a long, b long"),
-                  "text-links")
+    parts = F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1).cast("long")) - 1)
+    inside = weighed.join(asking, "block", "left").where("near or parts is not null").select(
+        "block", "node", F.explode(parts).alias("part"), F.lit(True).alias("member"))
+    uses = asked.unionByName(inside)
+
+    # The nodes to compare travel as text, which shuffles compress; their sets would be larger.
+    uses = stage(uses.join(counts.select("node", "source"), "node").select(
+        "block", "part", "node", "member", F.col("source.doc_id").alias("of_doc"), F.col("source.text_key").alias("of_text")),
+        "text-uses")
+    links = (texts.join(uses, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_key") == F.col("of_text")))
+             .select("block", "part", "node", "member", "text").groupBy("block", "part")
+             .applyInArrow(_compare(percent, width), "a long, b long"))
+    links = stage(links, "text-links")
     joined = components(links)
     return label(rows.select("doc_id", "node", F.col("n").alias("n_shingles"))
                  .join(joined, "node", "left").withColumn("root", F.coalesce("root", "node")), "doc_id").select(
