@@ -39,6 +39,7 @@ BLOCK_QUERIES = 2048
 COMMON_SHINGLES = 1 << 18  # how many repeated shingles the order knows, 2 MB
 COUNTED_AT_ONCE = 1 << 22
 CLASSES = 128
+MARK_WORDS = 1 << 18  # rows of 64 marks
 
 NODES = "doc_id long, text_key long, node long, n long, counts binary, first array<long>"
 
@@ -116,25 +117,32 @@ def _describe(width: int, percent: int, common) -> object:
     return describe
 
 
-def _weigh(percent: int):
-    """Which members of a block may be similar to another one, and the block's largest counts.
+def _largest_counts(rows: pa.Table) -> pa.Table:
+    counts = _class_counts(rows)
+    return pa.table({"block": rows.column("block")[:1], "block_counts": pa.array([counts.max(axis=0).tobytes()], pa.binary())})
 
-    Two texts share at most the smaller count of each class. The first row has
-    the block's counts.
+
+def _class_counts(rows: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(rows.column("counts").to_pylist()), dtype="<u2").reshape(-1, CLASSES)
+
+
+def _plausible(percent: int):
+    """Members and queries of a block that may be similar to one of its members.
+
+    Two texts share at most the smaller count of each class.
     """
-    def weigh(rows: pa.Table) -> pa.Table:
-        counts = np.frombuffer(b"".join(rows.column("counts").to_pylist()), dtype="<u2").reshape(-1, CLASSES)
+    def keep(rows: pa.Table) -> pa.Table:
+        counts, member = _class_counts(rows), rows.column("member").to_numpy()
         sizes, full = counts.sum(axis=1, dtype=np.int64), (counts == 0xFFFF).any(axis=1)
-        near = full & (len(rows) > 1)
-        for i in range(len(rows) - 1):
-            shared = np.minimum(counts[i], counts[i + 1:]).sum(axis=1, dtype=np.int64)
-            fits = full[i + 1:] | full[i] | (100 * shared >= percent * (sizes[i] + sizes[i + 1:] - shared))
+        near = np.zeros(len(rows), dtype=bool)
+        for i in np.flatnonzero(member):
+            shared = np.minimum(counts[i], counts).sum(axis=1, dtype=np.int64)
+            fits = full | full[i] | (100 * shared >= percent * (sizes[i] + sizes - shared))
+            fits[i] = False
+            near |= fits
             near[i] |= fits.any()
-            near[i + 1:] |= fits
-        largest = [counts.max(axis=0).tobytes()] + [None] * (len(rows) - 1)
-        return pa.table({"block": rows.column("block"), "node": rows.column("node"), "near": near,
-                         "block_counts": pa.array(largest, pa.binary())})
-    return weigh
+        return rows.select(["block", "part", "node", "member"]).filter(pa.array(near))
+    return keep
 
 
 def _within_bound(percent: int):
@@ -200,6 +208,22 @@ def _shared(left: list[np.ndarray], right: list[np.ndarray], width: int = 4096)
     return shared.astype(np.int64)
 
 
+def _marked(texts: DataFrame, uses: DataFrame) -> DataFrame:
+    """Rows of ``texts`` that ``uses`` may name, so that few others are shuffled for the join.
+
+    The used texts are marked in a bit table of at most ``MARK_WORDS`` rows, a
+    size that holds for any input; a fuller table only lets more rows through.
+    """
+    word = lambda key: F.pmod(key, F.lit(MARK_WORDS))
+    bit = lambda key: F.pmod(F.shiftright(key, 32), F.lit(64)).cast("int")
+    used = F.xxhash64("of_doc", "of_text")
+    marks = uses.groupBy(word(used).alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit(used))).alias("marks"))
+    key = F.xxhash64("doc_id", "text_key")
+    return (texts.join(F.broadcast(marks), word(key) == F.col("word"))
+            .where(F.getbit("marks", bit(key)) == 1).drop("word", "marks"))
+
+
 def similar_texts(docs: DataFrame, percent: int = LEAST_PERCENT, width: int = SHINGLE_WORDS) -> DataFrame:
     """doc_id, n_shingles and component_id of each row of ``docs`` (doc_id, text).
 
@@ -240,27 +264,27 @@ def similar_texts(docs: DataFrame, percent: int = LEAST_PERCENT, width: int = SH
     queries = (placed.join(matrix, "shingle").where((F.col("group") < F.col("block")) & fits)
                .select(F.col("group").alias("block"), "node", "n").distinct())
 
-    weighed = stage(members.join(counts.select("node", "counts"), "node").select("block", "node", "counts")
-                    .groupBy("block").applyInArrow(_weigh(percent), "block long, node long, near boolean, block_counts binary"),
-                    "weighed-members")
-    block_counts = weighed.where("block_counts is not null").select("block", "block_counts")
+    block_counts = stage(members.join(counts, "node").select("block", "counts").groupBy("block")
+                         .applyInArrow(_largest_counts, "block long, block_counts binary"), "block-counts")
     opened = stage(queries.join(counts.select("node", "counts"), "node").join(block_counts, "block")
                    .select("block", "node", "n", "counts", "block_counts")
                    .mapInArrow(_within_bound(percent), "block long, node long"), "opened")
-    # A block that nothing asks for holds only its members that may be similar to one another.
+    # A block's queries are dealt out in parts, each with all members.
     asking = stage(opened.groupBy("block").agg(F.ceil(F.count(F.lit(1)) / BLOCK_QUERIES).alias("parts")), "asked-blocks")
     asked = opened.join(asking, "block").select(
-        "block", "node", F.pmod(F.xxhash64("node"), F.col("parts")).alias("part"), F.lit(False).alias("member"))
+        "block", F.pmod(F.xxhash64("node"), F.col("parts")).alias("part"), "node", F.lit(False).alias("member"))
     parts = F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1).cast("long")) - 1)
-    inside = weighed.join(asking, "block", "left").where("near or parts is not null").select(
-        "block", "node", F.explode(parts).alias("part"), F.lit(True).alias("member"))
-    uses = asked.unionByName(inside)
-
-    # The nodes to compare travel as text, which shuffles compress; their sets would be larger.
+    inside = members.join(asking, "block", "left").select(
+        "block", F.explode(parts).alias("part"), "node", F.lit(True).alias("member"))
+    uses = (asked.unionByName(inside).join(counts.select("node", "counts"), "node").groupBy("block", "part")
+            .applyInArrow(_plausible(percent), "block long, part long, node long, member boolean"))
     uses = stage(uses.join(counts.select("node", "source"), "node").select(
         "block", "part", "node", "member", F.col("source.doc_id").alias("of_doc"), F.col("source.text_key").alias("of_text")),
         "text-uses")
-    links = (texts.join(uses, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_key") == F.col("of_text")))
+
+    # The nodes to compare travel as text, which shuffles compress; their sets would be larger.
+    links = (_marked(texts, uses)
+             .join(uses, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_key") == F.col("of_text")))
              .select("block", "part", "node", "member", "text").groupBy("block", "part")
              .applyInArrow(_compare(percent, width), "a long, b long"))
     links = stage(links, "text-links")
