@@ -36,11 +36,13 @@ class Rule:
     version: int = 1
 
 
+# Where a run is too short, so is any part of it; a least length in the pattern then
+# finds the same spans without listing every single letter from a to f.
 RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
          least=12, group=2),
-    Rule("access", r"AKIA[A-Z0-9]+", least=18),
-    Rule("hex", r"[0-9a-f]+", least=16),
+    Rule("access", r"AKIA[A-Z0-9]{14,}", least=18),
+    Rule("hex", r"[0-9a-f]{16,}", least=16),
 )
 
 
