@@ -12,6 +12,12 @@ social security numbers, IPv4 addresses, telephone numbers with a country code,
 dates from 1900 to 2099, and the local part of e-mail addresses. Numbers that
 fail their check are left alone.
 
+Other digits or capitals may follow a value, such as a card's expiry date. Where
+a value ends is told by the usual groups of card numbers and by the lengths that
+countries give their accounts and telephone numbers. Card numbers in other groups,
+and telephone numbers of countries with several lengths, take in plain numbers
+that follow.
+
 A null text stays null; an empty one stays empty. Rows may repeat, doc_id may be
 null, other columns are ignored, and an empty table gives no rows.
 """
@@ -33,19 +39,38 @@ from newsflow.llm.corpus import read_table
 
 ROUNDS = 8
 
-# The forms, tried in this order at each place.
+# What ends a telephone number before it: a time, an expiry date or another value.
+OTHER_VALUE = (r" (?:\d{1,2}[:/]\d\d(?!\d)|\d{1,2}/\d{1,2}/\d{4}|\d{4}-\d\d-\d\d|\d{1,2}\.\d{1,2}\.\d{4}"
+               r"|\d{3}-\d\d-\d{4}|(?:\d{1,3}\.){3}\d|(?:\d{4}[ -]){3}\d{4}|\d{4}[ -]\d{6}[ -]\d{4})")
+
+# The forms, tried in this order at each place. Cards are in their usual groups
+# here, and don't begin like a year, as rows of years would.
 FORMS = {
     "email": r"[A-Za-z0-9._%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![A-Za-z0-9])",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
-    "phone": r"(?<![\w+])\+\d{1,3}(?:[ .-]?\(\d{1,4}\)|[ .-]?\d{2,4})(?:[ .-]?\d{2,4}){1,4}(?!\w)",
+    "phone": r"(?<![\w+])\+\d{1,3}(?:[ .-]?\(\d{1,4}\)|[ .-]?\d{2,4})"
+             rf"(?:(?!{OTHER_VALUE})[ .-]?\d{{2,4}}){{1,4}}(?!\w)",
     "date": r"(?<![\w.-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}\.\d{1,2}\.\d{4}|\d{1,2}/\d{1,2}/\d{4})(?![\w-])",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
-    "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
+    "card": r"(?<![\w-])(?!19|20)(?:\d{13,19}|\d{4}(?:(?: \d{4}){3}(?: \d{1,3}\b)?|(?:-\d{4}){3}(?:-\d{1,3}\b)?"
+            r"|[ -]\d{6}[ -]\d{4,5}|(?:[ -]\d{3}){3})|\d{6}[ -]\d{13})(?!\w|-(?!\d{2,4}(?![\w-])))",
 }
 ANY_FORM = re.compile("|".join(f"(?P<{name}>{form})" for name, form in FORMS.items()), re.ASCII)
+# Card numbers in any groups, looked for between the other values.
+LOOSE_CARD = re.compile(r"\d(?<![\w-]\d)(?:[ -]?\d){12,18}(?![\w-])", re.ASCII)
 HINT = re.compile(r"@|\d\D?\d", re.ASCII)
 
+# Characters of an account number, by country.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+# Digits after the country code, where all of a country's numbers have as many.
+PHONE_LENGTHS = {code: length for length, codes in {
+    8: "45 47 65 852", 9: "33 34 41 48 351 420 421", 10: "1 7 30 52 90 91"}.items() for code in codes.split()}
+
 FIRST_DAY = dt.date(1900, 1, 1).toordinal()
 DAYS = dt.date(2100, 1, 1).toordinal() - FIRST_DAY
 
@@ -173,6 +198,36 @@ def _iban(text: str, move: Callable) -> str | None:
     return "".join(c if c == " " else next(new) for c in text)
 
 
+def _prefix(text: str, length: int, counted: Callable) -> str | None:
+    """The beginning of ``text`` with ``length`` counted characters, if a value can end there."""
+    ends = [i for i, c in enumerate(text, 1) if counted(c)]
+    if len(ends) < length or text[ends[length - 1]:][:1].isalnum():
+        return None
+    return text[:ends[length - 1]]
+
+
+def _readings(kind: str, text: str) -> Iterator[str]:
+    """The values that ``text`` may begin with, the likeliest first."""
+    first = None
+    if kind == "iban" and text[:2] in IBAN_LENGTHS:
+        first = _prefix(text, IBAN_LENGTHS[text[:2]], str.isalnum)
+    elif kind == "card" and re.match(r"(?:\d{4}[ -]){4}", text):
+        first = text[:19]
+    elif kind == "phone":
+        digits = re.sub(r"\D", "", text)
+        code = next((digits[:n] for n in (1, 2, 3) if digits[:n] in PHONE_LENGTHS), None)
+        if code:
+            # A zero in brackets is dialled only inside the country.
+            first = _prefix(text, len(code) + PHONE_LENGTHS[code] + ("(0)" in text), str.isdigit)
+    if first:
+        yield first
+    yield text
+    if kind == "phone":
+        for end in reversed([m.start() for m in re.finditer(r"(?<=\d)[ .-]", text)]):
+            if sum(map(str.isdigit, text[:end])) >= 7:
+                yield text[:end]
+
+
 CHANGES = {"email": _email, "iban": _iban, "phone": _phone, "date": _date, "ssn": _ssn, "ip": _ip, "card": _card}
 
 
@@ -192,12 +247,30 @@ class Pseudonyms:
         if not text or not HINT.search(text):
             return text, []
         out, found, at = [], [], 0
-        for match in ANY_FORM.finditer(text):
-            new = self.change(match.lastgroup, match.group())
-            if new is not None:
-                out += [text[at:match.start()], new]
-                at = match.end()
-                found.append({"kind": match.lastgroup, "start": match.start(), "end": match.end()})
+
+        def put(kind: str, start: int, value: str, new: str) -> None:
+            nonlocal at
+            out.extend([text[at:start], new])
+            at = start + len(value)
+            found.append({"kind": kind, "start": start, "end": at})
+
+        def put_loose_cards(end: int) -> None:
+            for match in LOOSE_CARD.finditer(text, at, end):
+                new = self.change("card", match.group())
+                if new is not None:
+                    put("card", match.start(), match.group(), new)
+
+        place = 0
+        while match := ANY_FORM.search(text, place):
+            place = match.start() + 1
+            for value in _readings(match.lastgroup, match.group()):
+                new = self.change(match.lastgroup, value)
+                if new is not None:
+                    put_loose_cards(match.start())
+                    put(match.lastgroup, match.start(), value, new)
+                    place = at
+                    break
+        put_loose_cards(len(text))
         return "".join([*out, text[at:]]), found
 
 

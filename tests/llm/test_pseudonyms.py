@@ -34,6 +34,35 @@ def test_format_and_links_are_kept(value):
     assert Pseudonyms(b"other").replace(value)[0] != first
 
 
+@pytest.mark.parametrize("value, after", [
+    ("4111 1111 1111 1111", " 12/27"), ("4111 1111 1111 1111", " 123"), ("4111-1111-1111-1111", "-123"),
+    ("4111111111111111", " 12/27"), ("3782 822463 10005", " 1234"), ("4111 1111 1111 1111", " 2024 2025"),
+    ("BE68 5390 0754 7034", " BIC"), ("BE68539007547034", " KREDBEBB"), ("DE89 3704 0044 0532 0130 00", " 12 EUR"),
+    ("+1 415 555 2671", " 12:30"), ("+1 415 555 2671", " 2024"), ("+49 30 901820", " 12:30"),
+    ("+49 30 901820", " 12/27"), ("+44 (0)20 7946 0958", " 10:15")])
+def test_digits_and_capitals_may_follow_a_value(value, after):
+    replace = Pseudonyms(b"key").replace
+    alone = replace(value)[0]
+    assert alone != value
+    text, found = replace(f"a {value}{after}")
+    assert text == f"a {alone}{after}"
+    assert [(f["start"], f["end"]) for f in found] == [(2, 2 + len(value))]
+
+
+@pytest.mark.parametrize("before, value", [
+    ("AB13 ", "BE68 5390 0754 7034"), ("AB12 ", "4111 1111 1111 1111"), ("12 ", "4111 1111 1111 1111"),
+    ("2024 ", "4111 1111 1111 1111")])
+def test_values_inside_what_fails_its_check(before, value):
+    replace = Pseudonyms(b"key").replace
+    assert replace(before + value)[0] == before + replace(value)[0] != before + value
+
+
+def test_values_side_by_side():
+    replace = Pseudonyms(b"key").replace
+    values = ["+49 30 901820", "4111 1111 1111 1111", "2024-02-29", "41 11 11 11 11 11 11 11", "152.143.123.131"]
+    assert replace(" ".join(values))[0] == " ".join(replace(v)[0] for v in values)
+
+
 def test_dates_and_cards_stay_valid():
     replace = Pseudonyms(b"key").replace
     for day in range(1, 29):
