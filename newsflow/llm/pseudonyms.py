@@ -9,8 +9,8 @@ leads back.
 
 Values: payment card numbers (Luhn check), bank account numbers (IBAN check), US
 social security numbers, IPv4 addresses, telephone numbers with a country code,
-dates from 1900 to 2099, and the local part of e-mail addresses. Numbers that
-fail their check are left alone.
+dates from 1900 to 2099, also before the time in a timestamp, and the local part
+of e-mail addresses. Numbers that fail their check are left alone.
 
 Other digits or capitals may follow a value, such as a card's expiry date. Where
 a value ends is told by the usual groups of card numbers and by the lengths that
@@ -50,7 +50,8 @@ FORMS = {
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "phone": r"(?<![\w+])\+\d{1,3}(?:[ .-]?\(\d{1,4}\)|[ .-]?\d{2,4})"
              rf"(?:(?!{OTHER_VALUE})[ .-]?\d{{2,4}}){{1,4}}(?!\w)",
-    "date": r"(?<![\w.-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}\.\d{1,2}\.\d{4}|\d{1,2}/\d{1,2}/\d{4})(?![\w-])",
+    "date": r"(?<![\w.-])(?:\d{4}-\d{2}-\d{2}(?=[Tt]\d\d(?:Z|:?\d\d|\b)|(?![\w-]))"
+            r"|(?:\d{1,2}\.\d{1,2}\.\d{4}|\d{1,2}/\d{1,2}/\d{4})(?![\w-]))",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
     "card": r"(?<![\w-])(?!19|20)(?:\d{13,19}|\d{4}(?:(?: \d{4}){3}(?: \d{1,3}\b)?|(?:-\d{4}){3}(?:-\d{1,3}\b)?"

@@ -57,6 +57,13 @@ def test_values_inside_what_fails_its_check(before, value):
     assert replace(before + value)[0] == before + replace(value)[0] != before + value
 
 
+@pytest.mark.parametrize("time", ["T10:00:00Z", "T10:00:00.123+02:00", "T1000", "T10", "T10Z", " 10:00"])
+def test_dates_in_timestamps(time):
+    replace = Pseudonyms(b"key").replace
+    assert replace(f"at 2024-05-01{time}, 2024-05-01")[0] == "at {0}{1}, {0}".format(replace("2024-05-01")[0], time)
+    assert replace("2024-05-01Tax") == ("2024-05-01Tax", [])
+
+
 def test_values_side_by_side():
     replace = Pseudonyms(b"key").replace
     values = ["+49 30 901820", "4111 1111 1111 1111", "2024-02-29", "41 11 11 11 11 11 11 11", "152.143.123.131"]
