@@ -228,8 +228,9 @@ def similar_texts(docs: DataFrame, percent: int = LEAST_PERCENT, width: int = SH
     """doc_id, n_shingles and component_id of each row of ``docs`` (doc_id, text).
 
     Rows whose sets have a Jaccard similarity of at least ``percent`` are linked;
-    a component is named by its smallest doc_id. ``root`` names it for rows
-    without one.
+    a component is named by its smallest doc_id. ``first`` tells the row that
+    comes first in its component by doc_id, rows without one last, and then by
+    ``text_key``, the hash of its text.
     """
     sc = docs.sparkSession.sparkContext
     text = F.col("text").cast("string")
@@ -289,21 +290,25 @@ def similar_texts(docs: DataFrame, percent: int = LEAST_PERCENT, width: int = SH
              .applyInArrow(_compare(percent, width), "a long, b long"))
     links = stage(links, "text-links")
     joined = components(links)
-    return label(rows.select("doc_id", "node", F.col("n").alias("n_shingles"))
-                 .join(joined, "node", "left").withColumn("root", F.coalesce("root", "node")), "doc_id").select(
-        "doc_id", "n_shingles", "component_id", "root")
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key").alias("row")
+    return label(rows.select(row, "node", F.col("n").alias("n_shingles"))
+                 .join(joined, "node", "left").withColumn("root", F.coalesce("root", "node")), "row").select(
+        "row.doc_id", "n_shingles", F.col("component_id.doc_id").alias("component_id"), "row.text_key",
+        F.col("row").eqNullSafe(F.col("component_id")).alias("first"))
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
     """The rows of ``docs`` without those that a similar text stands for.
 
-    Of a component's rows those with its smallest doc_id stay, all columns with
-    them; so do texts without words, and rows without a doc_id.
+    Of a component the row with the smallest doc_id stays, with all its columns; of
+    several texts under that doc_id, or if no row has one, the one with the smallest
+    hash. Rows equal in doc_id and text stay or go together. Texts without words stay.
     """
     found = similar_texts(docs, percent)
-    gone = stage(found.where("component_id <> doc_id").select("doc_id").distinct(), "similar-ids")
-    return docs.join(gone.withColumnRenamed("doc_id", "similar_id"),
-                     F.col("doc_id").cast("long") == F.col("similar_id"), "left_anti")
+    gone = stage(found.where(~F.col("first")).select(F.col("doc_id").alias("similar_id"), F.col("text_key").alias("similar_key"))
+                 .distinct(), "similar-ids")
+    return docs.join(gone, F.col("doc_id").cast("long").eqNullSafe(F.col("similar_id"))
+                     & (F.xxhash64(F.col("text").cast("string")) == F.col("similar_key")), "left_anti")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,6 +72,21 @@ def test_similar_texts_against_all_pairs(spark, monkeypatch, seed, block):
     assert Counter(map(tuple, got.collect())) == expected
 
 
+def test_one_of_each_group_stays(spark):
+    rng = random.Random(8)
+    groups = [words(rng, 60) for _ in range(4)]
+    near = lambda i, n: f"{groups[i]} end{n}"
+    alone = words(rng, 60)
+    rows = [(1, near(0, 1)), (2, near(0, 2)), (2, alone),  # another text under the doc_id of a near copy
+            (None, near(1, 1)), (None, near(1, 2)), (None, near(1, 3)),
+            (5, near(2, 1)), (5, near(2, 2)), (None, near(2, 3)),
+            (None, near(3, 1)), (7, near(3, 2)), (8, ""), (8, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in jaccard.keep_one_of_each(docs).collect()]
+    groups_kept = Counter((i, next((g for g, text in enumerate(groups) if (t or "").startswith(text)), t)) for i, t in kept)
+    assert groups_kept == Counter([(1, 0), (2, alone), (None, 1), (5, 2), (7, 3), (8, ""), (8, None), (None, None)])
+
+
 def test_no_texts_no_vectors(spark):
     assert jaccard.similar_texts(document_table(spark, [])).count() == 0
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>, node string")
