@@ -12,7 +12,9 @@ text when nothing is labelled. Rows may repeat; an empty table gives no rows.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +34,11 @@ _PRIMES = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], dtype=np.uint32)
 _SPACE = np.uint32(32)
 
 
+@lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
-    """Each character of the basic plane as itself if it is a letter, else as a space."""
-    return np.fromiter((c if chr(c).isalpha() else 32 for c in range(1 << 16)), dtype=np.uint32, count=1 << 16)
+    """Whether each character is a letter; kept between tasks."""
+    size = sys.maxunicode + 1
+    return np.fromiter((chr(c).isalpha() for c in range(size)), dtype=bool, count=size)
 
 
 class Features:
@@ -55,7 +59,7 @@ class Features:
                      for t in texts[row:end]]
             rows = np.repeat(np.arange(end - row), [len(c) for c in chars])
             codes = np.concatenate(chars)
-            codes = np.where(codes < 1 << 16, self.letters[np.minimum(codes, (1 << 16) - 1)], _SPACE)
+            codes = np.where(self.letters[codes], codes, _SPACE)
             solid = codes != _SPACE
             has_letter = np.bincount(rows[solid], minlength=end - row) > 0
             grams, of = [], []

@@ -141,6 +141,13 @@ def test_language_of_odd_rows(spark):
     assert kept.schema == docs.schema and 0 < kept.count() < docs.count()
 
 
+def test_language_of_letters_beyond_the_basic_plane(spark):
+    rows = [(i, t, lang) for i, (t, lang) in enumerate([("𞤀𞤣𞤤𞤢𞤥 𞤨𞤵𞤤𞤢𞤪", "ff"), ("𠀀𠀁 𠮷𠀂", "zh"), ("plain words", "en"), ("🙂 12", "en")])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = language.predict(docs, language.fit(docs), ["doc_id"]).select("row.doc_id", "lang_pred").collect()
+    assert dict(map(tuple, got)) == {0: "ff", 1: "zh", 2: "en", 3: "und"}
+
+
 def test_token_counts_equal_the_library(spark):
     library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
     rng = random.Random(6)
