@@ -11,7 +11,9 @@ Texts are cut into chunks of a fixed number of bytes, and all chunks of a slice
 run in step as arrays. What a chunk does depends on the state before it only up
 to its first reset, a place where no piece can reach across; from there on its
 end state and count are fixed. Such chunk maps compose: the chunks' open heads
-are run from the end states of the chunks before them, again in step.
+are run from the end states of the chunks before them, again in step. A chunk
+without a reset waits for the one before it, so a long text without spaces is
+read one chunk after another.
 
 A null text is empty and has no tokens. Rows are counted one by one, whatever
 their doc_id; other columns are ignored. An empty table gives no rows.
