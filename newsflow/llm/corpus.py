@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsflow.session import ensure_settings, work_dir
 
@@ -34,3 +35,18 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     schema = df.schema
     df.write.parquet(path)
     return spark.read.schema(schema).parquet(path)
+
+
+def column(name: str) -> Column:
+    """Column ``name`` as it is written, dots included."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def packed(columns: list[str]) -> Column:
+    """The named columns as one struct, whose field names can't clash with others."""
+    return F.struct(F.lit(True).alias("present"), *[column(c).alias(f"c{i}") for i, c in enumerate(columns)])
+
+
+def unpacked(columns: list[str], struct: str) -> list[Column]:
+    """The columns that :func:`packed` put into column ``struct``."""
+    return [F.col(struct).getField(f"c{i}").alias(c) for i, c in enumerate(columns)]
