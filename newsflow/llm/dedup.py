@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsflow.llm.corpus import read_table, stage
+from newsflow.llm.corpus import packed, read_table, stage, unpacked
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 ROWS_OUT = 20_000
@@ -30,62 +30,77 @@ OPENING_CHARS = 32
 FOUND = "text_sha256 string, keep_id long, kept boolean, run_size long, shard int, at_border boolean"
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of equal texts in a sorted partition of (text, doc_id, row)."""
+def _runs(batches: Iterator[pa.RecordBatch], first_only: bool) -> Iterator[pa.RecordBatch]:
+    """Rows of a sorted partition of (text, row) with their run of equal texts, or the first of each run."""
     shard = TaskContext.get().partitionId()
     text = None
     held: list[pa.Array] = []  # rows of the open run
-    first_run = True
+    size, first_run = 0, True
 
     def close(last: bool) -> Iterator[pa.RecordBatch]:
         rows = pa.concat_arrays(held)
-        n = len(rows)
         keep = rows.field("doc_id")[0].as_py()
         sha = hashlib.sha256(text.encode()).hexdigest()
-        for at in range(0, n, ROWS_OUT):
+        for at in range(0, len(rows), ROWS_OUT):
             part = rows.slice(at, ROWS_OUT)
             m = len(part)
             yield pa.RecordBatch.from_arrays(
                 [part, pa.array([sha] * m), pa.array([keep] * m, pa.int64()),
-                 pa.array([at == 0] + [False] * (m - 1)), pa.array([n] * m, pa.int64()),
+                 pa.array([at == 0] + [False] * (m - 1)), pa.array([size] * m, pa.int64()),
                  pa.array([shard] * m, pa.int32()), pa.array([first_run or last] * m)],
                 names=["row", "text_sha256", "keep_id", "kept", "run_size", "shard", "at_border"])
 
+    def hold(rows: pa.Array) -> None:
+        nonlocal size
+        size += len(rows)
+        if not first_only:
+            held.append(rows)
+        elif not held:
+            # A copy, so that the batch it came in can go.
+            held.append(rows.take(pa.array([0])))
+
     for batch in batches:
         texts, rows = batch.column(0).to_pylist(), batch.column(1)
         begin = 0
         for i, other in enumerate(texts):
             if other != text:
                 if i > begin:
-                    held.append(rows.slice(begin, i - begin))
+                    hold(rows.slice(begin, i - begin))
                 if held:
                     yield from close(last=False)
                     first_run = False
-                held, text, begin = [], other, i
+                held, size, text, begin = [], 0, other, i
         if len(texts) > begin:
-            held.append(rows.slice(begin))
+            hold(rows.slice(begin))
     if held:
         yield from close(last=True)
 
 
-def find_copies(docs: DataFrame, carry: list[str] | None = None, name: str = "exact-dedup") -> DataFrame:
+def find_copies(docs: DataFrame) -> DataFrame:
     """Every row of ``docs`` (doc_id, text) with the row that stays for its text.
 
-    Returns ``row`` (a struct of doc_id and the columns named in ``carry``),
-    keep_id, group_size, kept and text_sha256 (of the text as compared).
+    Returns doc_id, keep_id, group_size, kept and text_sha256 (of the text as compared).
     """
-    fields = [F.col("doc_id").cast("long").alias("doc_id"), *[F.col(c) for c in carry or [] if c != "doc_id"]]
+    return _find_copies(docs, [], first_only=False, name="exact-dedup").select(
+        "row.doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def _find_copies(docs: DataFrame, carry: list[str], first_only: bool, name: str) -> DataFrame:
+    row = F.struct(F.col("doc_id").cast("long").alias("doc_id"), packed(carry).alias("carried"))
     text = F.regexp_replace(F.coalesce(F.col("text").cast("string"), F.lit("")), WHITE_SPACE, " ")
-    rows = (docs.select(text.alias("text"), F.struct(*fields).alias("row"))
-            .withColumns({"opening": F.left("text", F.lit(OPENING_CHARS)), "hash": F.xxhash64("text")}))
+    rows = (docs.select(text.alias("text"), row.alias("row"))
+            .withColumns({"opening": F.left("text", F.lit(OPENING_CHARS)), "hash": F.xxhash64("text"),
+                          "number": F.monotonically_increasing_id()}))
     # Splitters are sampled to the driver, so they hold the opening of a text
     # and its hash in place of the whole.
-    opening, last = [F.col("opening"), F.col("hash")], F.col("row.doc_id").asc_nulls_last()
+    opening = [F.col("opening"), F.col("hash")]
+    # The number of a row lets even repeated rows spread over partitions.
+    last = [F.col("row.doc_id").asc_nulls_last(), F.col("number")]
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     schema = f"row {rows.schema['row'].dataType.simpleString()}, {FOUND}"
-    runs = stage(rows.repartitionByRange(partitions, *opening, last)
-                 .sortWithinPartitions(*opening, "text", last).select("text", "row")
-                 .mapInArrow(_runs, schema), name)
+    runs = stage(rows.repartitionByRange(partitions, *opening, *last)
+                 .sortWithinPartitions(*opening, "text", *last).select("text", "row")
+                 .mapInArrow(lambda batches: _runs(batches, first_only), schema), name)
 
     # Runs at partition borders: at most two for each partition.
     border = runs.where("at_border").groupBy("text_sha256", "shard").agg(
@@ -103,11 +118,10 @@ def find_copies(docs: DataFrame, carry: list[str] | None = None, name: str = "ex
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
-    found = find_copies(docs, carry=docs.columns, name="drop-copies").where("kept")
-    return found.select(*[F.col("row").getField(c).alias(c) for c in docs.columns])
+    found = _find_copies(docs, docs.columns, first_only=True, name="drop-copies").where("kept")
+    return found.select("row.carried").select(*unpacked(docs.columns, "carried"))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Group the whole ``documents`` table by equal text."""
-    return (find_copies(read_table(spark, folder, "documents"))
-            .select("row.doc_id", "keep_id", "group_size", "kept", "text_sha256"))
+    return find_copies(read_table(spark, folder, "documents"))

@@ -305,10 +305,10 @@ def keep_one_of_each(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame
     hash. Rows equal in doc_id and text stay or go together. Texts without words stay.
     """
     found = similar_texts(docs, percent)
-    gone = stage(found.where(~F.col("first")).select(F.col("doc_id").alias("similar_id"), F.col("text_key").alias("similar_key"))
-                 .distinct(), "similar-ids")
-    return docs.join(gone, F.col("doc_id").cast("long").eqNullSafe(F.col("similar_id"))
-                     & (F.xxhash64(F.col("text").cast("string")) == F.col("similar_key")), "left_anti")
+    gone = stage(found.where(~F.col("first")).select("doc_id", "text_key").distinct(), "similar-ids")
+    return docs.alias("docs").join(
+        gone.alias("gone"), F.col("docs.doc_id").cast("long").eqNullSafe(F.col("gone.doc_id"))
+        & (F.xxhash64(F.col("docs.text").cast("string")) == F.col("gone.text_key")), "left_anti")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

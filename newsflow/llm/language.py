@@ -21,13 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsflow.llm.corpus import read_table
+from newsflow.llm.corpus import column, packed, read_table, unpacked
 
 BUCKET_BITS = 15
 ORDERS = 3
 UNKNOWN = "und"
 SMOOTHING = 0.5
-SLICE_CHARS = 1 << 20
+SLICE_CHARS = 1 << 17
 FOLDS, HELD_OUT_FOLD = 3, 1
 
 _PRIMES = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], dtype=np.uint32)
@@ -107,11 +107,14 @@ def fit(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     return langs, np.log(counts / counts.sum(axis=1, keepdims=True))
 
 
-def predict(docs: DataFrame, model: tuple[list[str], np.ndarray], row: list[str]) -> DataFrame:
-    """The columns ``row`` of ``docs`` in a struct ``row``, with lang_pred and score.
+def predict(docs: DataFrame, model: tuple[list[str], np.ndarray], columns: list[str]) -> DataFrame:
+    """The named columns of ``docs``, with lang_pred and score.
 
-    The score is the probability of the language given the text, 0 to 1.
+    The score is the probability of the language given the text, 0 to 1. Columns
+    named lang_pred or score give way to it.
     """
+    others = [c for c in columns if c.lower() not in ("text", "lang_pred", "score")]
+    with_text = len([c for c in columns if c.lower() == "text"]) > 0
     langs, logs = model
     shared = docs.sparkSession.sparkContext.broadcast(np.ascontiguousarray(logs.T))
 
@@ -135,11 +138,13 @@ def predict(docs: DataFrame, model: tuple[list[str], np.ndarray], row: list[str]
                     best = int(sum_.argmax())
                     names.append(langs[best])
                     scores.append(float(1 / np.exp(sum_ - sum_[best]).sum()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                                             names=["row", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1) if with_text else pa.nulls(len(names), pa.string()),
+                 pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=["row", "text", "lang_pred", "score"])
 
-    rows = docs.select(F.struct(*row).alias("row"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(score, f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double")
+    rows = docs.select(packed(others).alias("row"), F.col("text").cast("string").alias("text"))
+    found = rows.mapInArrow(score, f"row {rows.schema['row'].dataType.simpleString()}, text string, lang_pred string, score double")
+    return found.select(*unpacked(others, "row"), *(["text"] if with_text else []), "lang_pred", "score")
 
 
 def fold(doc_id):
@@ -156,8 +161,10 @@ def keep_identified(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
     model = fit(docs)
     if not model[0]:
         return docs
-    found = predict(docs, model, docs.columns).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score))
-    return found.select(*[F.col("row").getField(c).alias(c) for c in docs.columns])
+    others = [c for c in docs.columns if c != "text"]
+    found = predict(docs.select(packed(others).alias("others"), "text"), model, ["others", "text"])
+    kept = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score))
+    return kept.select(*unpacked(others, "others"), "text").select(*map(column, docs.columns))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,5 +172,5 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     held_out = fold(F.col("doc_id")) == HELD_OUT_FOLD
     model = fit(docs.where(~held_out))
-    found = predict(docs, model, ["doc_id"]).select("row.doc_id", "lang_pred", "score")
+    found = predict(docs, model, ["doc_id"])
     return found.select("doc_id", (fold(F.col("doc_id")) == HELD_OUT_FOLD).alias("held_out"), "lang_pred", "score")

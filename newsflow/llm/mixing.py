@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newsflow.llm.corpus import read_table, stage
+from newsflow.llm.corpus import packed, read_table, stage, unpacked
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
@@ -102,10 +102,10 @@ def draw(rows: DataFrame, groups: DataFrame, weights: tuple = WEIGHTS,
 
 def mix(docs: DataFrame, weights: tuple = WEIGHTS, most_copies: int = MOST_COPIES, seed: int = SEED) -> DataFrame:
     """The mixed corpus: rows of ``docs`` (doc_id, text, source, others), each as often as drawn."""
-    rows = measured(docs, F.struct(*[F.col(c) for c in docs.columns]))
+    rows = measured(docs, packed(docs.columns))
     drawn = draw(rows, measured(docs, F.lit(None)), weights, most_copies, seed)
     return (drawn.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
-            .select(*[F.col("row").getField(c).alias(c) for c in docs.columns]))
+            .select(*unpacked(docs.columns, "row")))
 
 
 def document_shares(spark: SparkSession, folder: str) -> DataFrame:

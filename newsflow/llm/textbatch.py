@@ -13,31 +13,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
-_BASE = 0x9E3779B97F4A7C15 | 1
-_BASE_INVERSE = pow(_BASE, -1, 1 << 64)
+SLICE_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 17  # hashed at a time, however long a text is
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 ASCII_LOWER = np.arange(256, dtype=np.uint8)
 ASCII_LOWER[65:91] += 32
 
-# One fixed random 64-bit value per byte.
-BYTE_VALUES = np.random.default_rng(20240601).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-WORD_BYTE_VALUES = np.where(IS_SPACE, np.uint64(0), BYTE_VALUES[ASCII_LOWER])
-
-_powers = {1: np.ones(1, dtype=np.uint64)}
-
-
-def powers(base: int, n: int) -> np.ndarray:
-    """base ** 0 .. base ** (n - 1) modulo 2 ** 64."""
-    known = _powers.get(base)
-    if known is None or len(known) < n:
-        size = max(n, SLICE_BYTES)
-        steps = np.full(size, base, dtype=np.uint64)
-        steps[0] = 1
-        known = _powers[base] = np.multiply.accumulate(steps)
-    return known[:n]
+# A fixed random number for each byte at each of the first places of a stretch.
+PLACES = 32
+BYTE_VALUES = np.random.default_rng(20240601).integers(0, 1 << 64, (PLACES, 256), dtype=np.uint64)
+WORD_BYTE_VALUES = np.where(IS_SPACE, np.uint64(0), BYTE_VALUES[:, ASCII_LOWER])
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -70,12 +58,25 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
 
 
 def segment_hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """A hash for each stretch of ``data`` from one start to the next."""
-    if len(starts) == 0:
-        return np.zeros(0, dtype=np.uint64)
-    weighted = values[data] * powers(_BASE, len(data))
-    sums = np.add.reduceat(weighted, starts)
-    return mix(sums * powers(_BASE_INVERSE, len(data))[starts])
+    """A hash for each stretch of ``data`` from one start to the next.
+
+    ``values`` has a number for each byte and place, 0 where a byte counts as
+    absent. A stretch's numbers are summed up, so no pattern of letters makes the
+    sums of two stretches meet.
+    """
+    sums = np.zeros(len(starts), dtype=np.uint64)
+    for a in range(int(starts[0]) if len(starts) else len(data), len(data), BLOCK_BYTES):
+        part = data[a:a + BLOCK_BYTES]
+        low = int(np.searchsorted(starts, a, side="right")) - 1
+        high = int(np.searchsorted(starts, a + len(part)))
+        inside = np.maximum(starts[low:high], a) - a
+        place = np.arange(a, a + len(part)) - np.repeat(starts[low:high], np.diff(inside, append=len(part)))
+        numbers = values.ravel()[(place % PLACES << 8) + part]
+        far = np.flatnonzero(place >= PLACES)
+        far = far[numbers[far] != 0]
+        numbers[far] = mix(numbers[far] + (place[far] // PLACES).astype(np.uint64) * _STEP)
+        sums[low:high] += np.add.reduceat(numbers, inside)
+    return mix(sums)
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,7 +115,7 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray
         for k in range(width):
             word = words[np.minimum(at + k, len(words) - 1)]
             word[at + k >= last] = k + 1  # past the end of a short text
-            hashes = mix(hashes * np.uint64(_BASE) + word)
+            hashes = mix(hashes * _STEP + word)
         edges = np.append(0, np.cumsum(per_row)).tolist()
         for a, b in zip(edges, edges[1:]):
             hashes[a:b].sort()

@@ -19,7 +19,8 @@ from tokenizers import Tokenizer
 
 from newsflow.llm.textbatch import BYTE_VALUES, IS_SPACE, segment_hashes, text_slices
 
-STORE_IDS = 24_000_000
+STORE_IDS = 8_000_000  # about 80 MB with the words' hashes
+SLICE_BYTES = 1 << 21
 JOINED_CHARS = 2_000
 
 
@@ -39,15 +40,15 @@ class TextEncoder:
 
     def _clear(self) -> None:
         self.keys = np.zeros(0, dtype=np.uint64)
-        self.where = np.zeros(0, dtype=np.int64)
-        self.sizes = np.zeros(0, dtype=np.int64)
+        self.where = np.zeros(0, dtype=np.int32)
+        self.sizes = np.zeros(0, dtype=np.int32)
         self.ids = np.zeros(1 << 16, dtype=np.uint32)
         self.used = 0
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, and the number of each text."""
         ids, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
-        for _, _, data, offsets in text_slices(column):
+        for _, _, data, offsets in text_slices(column, SLICE_BYTES):
             got, n = self._encode_slice(data, offsets)
             ids.append(got)
             counts.append(n)
@@ -70,7 +71,7 @@ class TextEncoder:
             self._learn(distinct[new], pieces)
             at = np.searchsorted(self.keys, distinct)
         at = at[back]
-        sizes = self.sizes[at]
+        sizes = self.sizes[at].astype(np.int64)
         total = np.cumsum(sizes)
         take = np.arange(total[-1]) + np.repeat(self.where[at] - (total - sizes), sizes)
         edges = np.append(0, total)[np.searchsorted(starts, offsets)]
@@ -82,8 +83,8 @@ class TextEncoder:
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         self.ids[self.used:self.used + len(ids)] = ids
         keys = np.concatenate([self.keys, keys])
-        where = np.concatenate([self.where, self.used + np.cumsum(sizes) - sizes])
-        sizes = np.concatenate([self.sizes, sizes])
+        where = np.concatenate([self.where, (self.used + np.cumsum(sizes) - sizes).astype(np.int32)])
+        sizes = np.concatenate([self.sizes, sizes.astype(np.int32)])
         order = np.argsort(keys, kind="stable")
         self.keys, self.where, self.sizes = keys[order], where[order], sizes[order]
         self.used += len(ids)
@@ -125,6 +126,8 @@ def cut_points(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 @lru_cache(maxsize=2)
 def encoder(path: str) -> TextEncoder:
     """The worker's encoder for ``path``, kept between tasks."""
+    # A task has one core; further threads would only take memory.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TextEncoder(path)
 
 

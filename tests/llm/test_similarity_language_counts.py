@@ -125,14 +125,14 @@ def test_language_on_held_out_rows(spark):
             for i in range(600) for lang in [rng.choice(list(syllables))]]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     model = language.fit(docs.where("doc_id < 300"))
-    got = language.predict(docs.where("doc_id >= 300"), model, ["doc_id", "lang"]).select("row.*", "lang_pred", "score").collect()
+    got = language.predict(docs.where("doc_id >= 300"), model, ["doc_id", "lang"]).collect()
     assert np.mean([r.lang == r.lang_pred for r in got]) > 0.97
     assert all(0 <= r.score <= 1 for r in got)
 
 
 def test_language_of_odd_rows(spark):
     docs = document_table(spark, document_rows())
-    got = language.predict(docs, language.fit(docs), ["doc_id", "text"]).select("row.*", "lang_pred").collect()
+    got = language.predict(docs, language.fit(docs), ["doc_id", "text"]).collect()
     for r in got:
         assert (r.lang_pred == "und") == (not any(c.isalpha() for c in r.text or ""))
     nothing = language.fit(docs.limit(0))
@@ -144,7 +144,7 @@ def test_language_of_odd_rows(spark):
 def test_language_of_letters_beyond_the_basic_plane(spark):
     rows = [(i, t, lang) for i, (t, lang) in enumerate([("𞤀𞤣𞤤𞤢𞤥 𞤨𞤵𞤤𞤢𞤪", "ff"), ("𠀀𠀁 𠮷𠀂", "zh"), ("plain words", "en"), ("🙂 12", "en")])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    got = language.predict(docs, language.fit(docs), ["doc_id"]).select("row.doc_id", "lang_pred").collect()
+    got = language.predict(docs, language.fit(docs), ["doc_id"]).select("doc_id", "lang_pred").collect()
     assert dict(map(tuple, got)) == {0: "ff", 1: "zh", 2: "en", 3: "und"}
 
 
