@@ -140,19 +140,15 @@ def fold_arrivals(arrivals: DataFrame) -> DataFrame:
         .alias("first"))
 
 
-def updated_in_place(stored: DataFrame, folded: DataFrame, broadcast: bool) -> DataFrame:
+def updated_in_place(stored: DataFrame, folded: DataFrame) -> DataFrame:
     """Every stored row, with the five mutable columns of URLs that have a newer arrival.
 
     ``stored`` must be unique on url. A left join with the folded arrivals
     overwrites a URL's mutable columns when its arrival is newer than the
-    version it holds (``last_seq``); id and created_at stay. With
-    ``broadcast`` the folded side goes to every task (callers check its size
-    first), so the stored table is read once and neither shuffled nor sorted;
-    otherwise both sides are shuffled by url.
+    version it holds (``last_seq``); id and created_at stay.
     """
     stored = _stored_form(stored)
-    side = F.broadcast(folded) if broadcast else folded
-    joined = stored.join(side.select("url", "version"), "url", "left")
+    joined = stored.join(folded.select("url", "version"), "url", "left")
     newer = F.coalesce(F.col("version.k") > F.col("last_seq"), F.lit(False))
 
     def pick(c):
@@ -173,17 +169,15 @@ def folded_rows(folded: DataFrame) -> DataFrame:
         v["k"].alias("last_seq"))
 
 
-def new_urls(stored: DataFrame, folded: DataFrame, broadcast: bool) -> DataFrame:
+def new_urls(stored: DataFrame, folded: DataFrame) -> DataFrame:
     """Folded arrivals of URLs ``stored`` does not hold, as stored rows."""
-    keys = F.broadcast(folded.select("url")) if broadcast else folded.select("url")
-    held = stored.select("url").join(keys, "url", "left_semi")
+    held = stored.select("url").join(folded.select("url"), "url", "left_semi")
     return folded_rows(folded).join(held, "url", "left_anti")
 
 
-def apply_folded(stored: DataFrame, folded: DataFrame, broadcast: bool = False) -> DataFrame:
+def apply_folded(stored: DataFrame, folded: DataFrame) -> DataFrame:
     """Stored rows updated in place plus new URLs; same result as :func:`upsert_stored`."""
-    return updated_in_place(stored, folded, broadcast).unionByName(
-        new_urls(stored, folded, broadcast))
+    return updated_in_place(stored, folded).unionByName(new_urls(stored, folded))
 
 
 def upsert_articles(stored: DataFrame, arrivals: DataFrame) -> DataFrame:

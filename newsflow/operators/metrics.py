@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsflow.functions.ranking import exact_percentiles
+from newsflow.functions.timefmt import zero_time
 from newsflow.operators.crawl import enabled_stocks, host_of
+from newsflow.operators.merge import utc_date
 
 
 def _success(status) -> F.Column:
@@ -78,6 +81,30 @@ def backlog_counts(counts: DataFrame) -> DataFrame:
                          (pending == 0).alias("empty"))
 
 
+def delivery_delays(arrivals: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per ingested message its UTC day of ingestion and its delay in microseconds.
+
+    The delay runs from the scrape to the earliest successful outcome; messages
+    without a scrape time or such an outcome are left out.
+    """
+    done = outcomes.where("ok").groupBy(F.col("task_seq").alias("seq")).agg(F.min("finished_at").alias("finished_at"))
+    timed = arrivals.where(F.col("scraped_at") != zero_time()).select("seq", "scraped_at")
+    return timed.join(done, "seq").select(
+        utc_date(F.col("finished_at")).alias("day"),
+        (F.unix_micros("finished_at") - F.unix_micros("scraped_at")).alias("delay_us"))
+
+
+def delivery_delay_daily(delays: DataFrame) -> DataFrame:
+    """Messages per day with the exact median, 95th percentile and maximum of their delays.
+
+    ``delays`` comes from :func:`delivery_delays` and should be stored, as it is
+    read several times.
+    """
+    days = delays.groupBy("day").agg(F.count(F.lit(1)).alias("messages"), F.max("delay_us").alias("max_us"))
+    percentiles = exact_percentiles(delays, "day", "delay_us", {"median_us": 50, "p95_us": 95})
+    return days.join(percentiles, "day").select("day", "messages", "median_us", "p95_us", "max_us")
+
+
 def fetch_failures_by_host(pages: DataFrame) -> DataFrame:
     """Failed fetches per host and status, with first and last time and the errors."""
     failed = pages.filter(~_success(F.col("status")))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsflow import schemas
-from newsflow.functions.paging import DEFAULT_LIMIT, page_params
+from newsflow.functions.paging import DEFAULT_LIMIT, INT64_MAX, MAX_LIMIT, page_params
 from newsflow.functions.ranking import rows_in_positions
 from newsflow.functions.timefmt import JSON_TIME_OPTIONS
 
@@ -130,10 +130,24 @@ def news_pages_all(articles: DataFrame, column: str, limit: str | None = None,
     p = page_params(limit, page)
     rows = rows_in_positions(articles.select(column, "id"), column, p.first, p.last)
     return rows.select(
-        column, (F.col("position") - F.lit(p.first - 1)).cast("int").alias("position"), "id", "total",
+        column, (F.col("position") - F.lit(min(p.first - 1, INT64_MAX))).cast("int").alias("position"), "id", "total",
         _ceil_div(F.col("total"), p.limit).alias("last_page"))
 
 
+def feed_rows(articles: DataFrame, symbol: str, page: int | None = None, per_page: int = MAX_LIMIT) -> DataFrame:
+    """The articles on one page of a symbol's feed, one row each, however deep the page is.
+
+    ``page`` defaults to nine tenths of the way to the last one. Adds position (in
+    the whole feed), total and last_page. A page past the end has no rows.
+    """
+    feed = articles.select(*schemas.ARTICLE_COLUMNS).where(F.col("symbol") == F.lit(symbol))
+    if page is None:
+        page = max(1, -(-9 * -(-feed.count() // per_page) // 10))
+    rows = rows_in_positions(feed, "symbol", (page - 1) * per_page + 1, page * per_page)
+    columns = [F.nullif("text", F.lit("")).alias("text") if c == "text" else c for c in schemas.ARTICLE_COLUMNS]
+    return rows.select("position", *columns, "total", _ceil_div(F.col("total"), per_page).alias("last_page"))
+
+
 def recent_articles_per_symbol(articles: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` newest articles (largest ids) of every symbol, ranked from 1."""
     w = Window.partitionBy("symbol").orderBy(F.col("id").desc())

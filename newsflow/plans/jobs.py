@@ -50,21 +50,89 @@ def scrape_publish_batch(pages: DataFrame, task_root: str, work: str) -> DataFra
     return written
 
 
+def publish_version(pages: DataFrame, log_root: str, work: str, version: int, first_seq: int = 1) -> DataFrame:
+    """Publish the stories of ``pages`` as part ``version`` of a task log; returns that part.
+
+    Messages are numbered by page and item, on from the part before (from
+    ``first_seq`` in the first one). The next free number is written before the
+    messages, so a part that is complete is left as it is, and one that isn't gets
+    the same numbers again: no message is lost or numbered twice.
+    """
+    spark = pages.sparkSession
+    path, numbers = store.version_path(log_root, version), f"{work.rstrip('/')}/numbers"
+    if not store.is_complete(spark, log_root, version):
+        before = store.latest_version(spark, numbers, before=version)
+        start = first_seq if before is None else spark.read.parquet(store.version_path(numbers, before)).first()["next_seq"]
+        staged = f"{work.rstrip('/')}/envelopes/v={version}"
+        (tasks.publish_tasks(extract.extract_articles(pages)).select("page_id", "item_pos", "queue", "payload")
+         .write.mode("overwrite").parquet(staged))
+        envelopes = spark.read.parquet(staged)
+        (spark.range(1).select(F.lit(start + envelopes.count()).cast("long").alias("next_seq"))
+         .write.mode("overwrite").parquet(store.version_path(numbers, version)))
+        (number_rows(envelopes, ["page_id", "item_pos"], start)
+         .select(F.col("position").alias("seq"), "queue", "payload").write.mode("overwrite").parquet(path))
+    return spark.read.schema(schemas.TASK_LOG).parquet(path)
+
+
 def empty_table(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], schemas.STORED_ARTICLES)
 
 
+def resume_ingest(log: DataFrame, stored: DataFrame, table_root: str, quarantine: str,
+                  outcomes: str, work: str, earlier: DataFrame | None = None,
+                  finished_at: dt.datetime | None = None) -> DataFrame:
+    """Ingest the consume messages of ``log`` that no run has handled yet.
+
+    A message is handled if a committed run wrote an outcome for it, good or bad,
+    or if ``earlier`` has one (rows of worker_outcomes, of workers that wrote
+    elsewhere). The table goes on from its newest snapshot below ``table_root``,
+    or from ``stored`` if there is none. With nothing pending nothing is written.
+    Returns the table after the run (public columns).
+    """
+    spark = log.sparkSession
+    ensure_settings(spark)
+    latest = store.latest_version(spark, table_root)
+    handled = read_outcomes(spark, outcomes, table_root).select("task_seq")
+    if earlier is not None:
+        handled = handled.unionByName(earlier.select("task_seq"))
+    pending = (log.filter(F.col("queue") == tasks.CONSUME_QUEUE)
+               .join(handled.select(F.col("task_seq").alias("seq")).distinct(), "seq", "left_anti"))
+    base = stored if latest is None else store.read_snapshot(spark, table_root, latest)
+    if pending.isEmpty():
+        return base.select(*schemas.ARTICLE_COLUMNS)
+    return ingest_version(pending, base, table_root, quarantine, outcomes, work,
+                          0 if latest is None else latest + 1, finished_at, latest is not None)
+
+
 def consume_upsert_batch(log: DataFrame, stored: DataFrame, table_root: str, quarantine: str,
-                         outcomes: str, work: str, version: int | None = None,
-                         finished_at: dt.datetime | None = None,
-                         verified_base: bool = False) -> DataFrame:
+                         outcomes: str, work: str, finished_at: dt.datetime | None = None) -> DataFrame:
     """Decode, validate, quarantine and upsert the consume queue of ``log``.
 
+    Running it again over the same log and folders changes nothing: only messages
+    without an outcome are ingested, see :func:`resume_ingest`.
+    """
+    return resume_ingest(log, stored, table_root, quarantine, outcomes, work, finished_at=finished_at)
+
+
+def read_outcomes(spark: SparkSession, outcomes: str, table_root: str) -> DataFrame:
+    """Outcomes of all committed runs, in the form of worker_outcomes."""
+    return store.read_committed(spark, outcomes, table_root, schemas.WORKER_OUTCOMES)
+
+
+def read_quarantine(spark: SparkSession, quarantine: str, table_root: str) -> DataFrame:
+    """Messages that committed runs rejected, with the reason."""
+    return store.read_committed(spark, quarantine, table_root, schemas.QUARANTINE)
+
+
+def ingest_version(log: DataFrame, stored: DataFrame, table_root: str, quarantine: str,
+                   outcomes: str, work: str, version: int, finished_at: dt.datetime | None = None,
+                   verified_base: bool = False) -> DataFrame:
+    """Ingest all consume messages of ``log`` as run ``version``, unless that run is complete.
+
     Writes the rejected messages (seq, queue, payload, reject_reason) to
-    ``quarantine/v=<n>``, one outcome row per consumed message to
-    ``outcomes/v=<n>`` and the merged table as snapshot ``v=<n>`` of
-    ``table_root``. ``version`` defaults to one past the newest complete
-    snapshot. Returns the new table (public columns).
+    ``quarantine/v=<n>``, one outcome for each message to ``outcomes/v=<n>``, and
+    last, which commits all three, the merged table as snapshot ``v=<n>`` of
+    ``table_root``. Returns the new table (public columns).
 
     ``verified_base`` says ``stored`` is a snapshot this engine wrote, so it
     already meets the table's constraints: the batch is then merged by
@@ -74,9 +142,8 @@ def consume_upsert_batch(log: DataFrame, stored: DataFrame, table_root: str, qua
     """
     spark = log.sparkSession
     ensure_settings(spark)
-    if version is None:
-        latest = store.latest_version(spark, table_root)
-        version = 0 if latest is None else latest + 1
+    if store.is_complete(spark, table_root, version):
+        return store.read_snapshot(spark, table_root, version).select(*schemas.ARTICLE_COLUMNS)
     finished_at = finished_at or dt.datetime.now(dt.timezone.utc)
     consume = log.filter(F.col("queue") == tasks.CONSUME_QUEUE)
     decoded_path = f"{work.rstrip('/')}/decoded/v={version}"
@@ -89,7 +156,7 @@ def consume_upsert_batch(log: DataFrame, stored: DataFrame, table_root: str, qua
     arrivals, rejected = tasks.validate_tasks(decoded)
 
     rejected.write.mode("overwrite").parquet(store.version_path(quarantine, version))
-    (decoded.select(F.col("seq"), "queue", F.lit(INGEST_WORKER).alias("worker"),
+    (decoded.select(F.col("seq").alias("task_seq"), "queue", F.lit(INGEST_WORKER).alias("worker"),
                     F.col("reject_reason").isNull().alias("ok"),
                     F.lit(finished_at).cast("timestamp").alias("finished_at"),
                     F.lit(None).cast("long").alias("duration_ns"))
@@ -105,19 +172,12 @@ def consume_upsert_batch(log: DataFrame, stored: DataFrame, table_root: str, qua
     return store.read_snapshot(spark, table_root, version).select(*schemas.ARTICLE_COLUMNS)
 
 
-# Largest staged (compressed Parquet) size of a batch's folded arrivals that is
-# broadcast to every task of the merge; in memory it is several times larger.
-# Above it the merge shuffles both sides by url.
-BROADCAST_LIMIT_BYTES = 32 << 20
-
-
 def merge_into_snapshot(stored: DataFrame, arrivals: DataFrame, table_root: str, version: int,
-                        stage: str, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> None:
+                        stage: str) -> None:
     """Write snapshot ``version``: ``stored`` (a checked snapshot) merged with ``arrivals``.
 
-    The arrivals are folded per URL and staged; if the staged fold is at most
-    ``broadcast_limit`` bytes it is broadcast, so the stored table is read
-    once, map-side, with no shuffle or sort. Before anything is written, the
+    The arrivals are folded per URL and staged, so Spark knows how many there are
+    when it picks the joins with the stored table. Before anything is written, the
     fold is checked for NULLs where the table forbids them, and the staged new
     URLs for ids a stored row already uses (the URLs are new by construction).
     """
@@ -125,18 +185,16 @@ def merge_into_snapshot(stored: DataFrame, arrivals: DataFrame, table_root: str,
     folded_path, new_path = f"{stage}/folded", f"{stage}/new"
     merge.fold_arrivals(arrivals).write.mode("overwrite").parquet(folded_path)
     folded = spark.read.parquet(folded_path)
-    small = store.folder_bytes(spark, folded_path) <= broadcast_limit
-    merge.new_urls(stored, folded, small).write.mode("overwrite").parquet(new_path)
+    merge.new_urls(stored, folded).write.mode("overwrite").parquet(new_path)
     new = spark.read.schema(schemas.STORED_ARTICLES).parquet(new_path)
     found = store.null_counts(merge.folded_rows(folded))
-    ids = F.broadcast(new.select("id")) if small else new.select("id")
-    reused = stored.select("id").join(ids, "id", "left_semi").limit(1).count()
+    reused = stored.select("id").join(new.select("id"), "id", "left_semi").limit(1).count()
     if reused:
         found["new id already stored"] = reused
     if found:
         detail = ", ".join(f"{k}: {v}" for k, v in sorted(found.items()))
         raise store.ConstraintViolation(f"article table refused ({detail})")
-    table = merge.updated_in_place(stored, folded, small).unionByName(new)
+    table = merge.updated_in_place(stored, folded).unionByName(new)
     (table.write.mode("overwrite").option("parquet.bloom.filter.enabled#url", "true")
      .parquet(store.version_path(table_root, version)))
 
@@ -191,9 +249,10 @@ def crawl_refresh(stocks: DataFrame, sites: DataFrame, stored: DataFrame, root:
                   lanes_per_host: int = 1) -> DataFrame:
     """One scheduled refresh: plan, fetch, extract, publish, consume, upsert, serve.
 
-    Everything lands below ``root``: ``pages``, ``tasks``, ``articles``
-    (snapshots), ``quarantine``, ``outcomes`` and ``feeds``. Returns the first
-    feed page of every enabled symbol over the refreshed table.
+    Everything lands below ``root``: ``pages``, ``task_log``, ``articles``
+    (snapshots), ``quarantine``, ``outcomes`` and ``feeds``. A later refresh with
+    the same ``root`` goes on from its newest snapshot. Returns the first feed page
+    of every enabled symbol over the refreshed table.
 
     ``request_context`` (optional) is keyed by ``page_url``; it is left-joined
     to the planned requests and its other columns reach the transport.
@@ -207,15 +266,12 @@ def crawl_refresh(stocks: DataFrame, sites: DataFrame, stored: DataFrame, root:
         context = [c for c in request_context.columns if c != "page_url"]
     pages = fetch_and_store(requests, f"{root}/pages", transport, max_delay_s, context,
                             lanes_per_host)
-    envelopes = scrape_publish_batch(pages, f"{root}/tasks", f"{root}/work/publish")
-    # New messages are numbered after every position the table already used,
-    # so new ids cannot collide with stored ones.
-    used = stored.agg(F.greatest(F.max("id"), F.max(F.col("last_seq") if "last_seq" in
-                                                    stored.columns else F.lit(0))).alias("m"))
-    offset = (used.first()["m"] or 0) + 1
-    log = (number_rows(envelopes.select("page_id", "item_pos", "queue", "payload"),
-                       ["page_id", "item_pos"], offset)
-           .select(F.col("position").alias("seq"), "queue", "payload"))
+    # The first messages are numbered after every id of the given table, later ones
+    # after those of the refresh before, so new ids cannot collide with stored ones.
+    spark = stored.sparkSession
+    part = store.latest_version(spark, f"{root}/task_log")
+    log = publish_version(pages, f"{root}/task_log", f"{root}/work", 0 if part is None else part + 1,
+                          (stored.agg(F.max("id")).first()[0] or 0) + 1)
     merged = consume_upsert_batch(log, stored, f"{root}/articles", f"{root}/quarantine",
                                   f"{root}/outcomes", f"{root}/work/consume")
     return feed_snapshot_export(stocks, merged, f"{root}/feeds")

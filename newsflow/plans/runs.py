@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsflow.operators import (coverage, crawl, extract, merge, metrics, query,
+from newsflow.operators import (coverage, crawl, extract, merge, metrics, query, stories,
                                 tasks as task_ops)
 from newsflow.plans import jobs
 from newsflow.session import work_dir
@@ -50,6 +50,13 @@ def consume_upsert_batch(spark: SparkSession, folder: str) -> DataFrame:
                                      f"{root}/quarantine", f"{root}/outcomes", f"{root}/work")
 
 
+def resume_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    root = work_dir(spark, "resume_ingest")
+    return jobs.resume_ingest(tables.task_log(spark, folder), tables.article_store(spark, folder),
+                              f"{root}/articles", f"{root}/quarantine", f"{root}/outcomes", f"{root}/work",
+                              earlier=tables.worker_outcomes(spark, folder))
+
+
 def rebuild_articles_from_log(spark: SparkSession, folder: str) -> DataFrame:
     root = work_dir(spark, "rebuild")
     return jobs.rebuild_articles_from_log(tables.task_log(spark, folder), f"{root}/articles",
@@ -316,3 +323,33 @@ def latest_news_for_busiest_symbol(spark: SparkSession, folder: str) -> DataFram
     """Feed page 1 of the most frequent symbol after merging the task log."""
     merged = _merged(spark, folder)
     return query.news_by_symbol(merged, _most_frequent(merged, "symbol"))
+
+
+# -- stories across pages, messages and articles ------------------------------
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once and read back, for plans that read it several times."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def related_symbols(spark: SparkSession, folder: str) -> DataFrame:
+    listed = _arrivals(spark, folder).select("url", "symbol").distinct()
+    return stories.related_symbols(_stored(listed, "listed-symbols"))
+
+
+def delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    listed = stories.listed_stories(extract.extract_articles(tables.listing_pages(spark, folder)))
+    return stories.delivery_audit(_stored(listed, "listed-stories"), _arrivals(spark, folder),
+                                  tables.article_store(spark, folder))
+
+
+def delivery_delay_daily(spark: SparkSession, folder: str) -> DataFrame:
+    delays = metrics.delivery_delays(_arrivals(spark, folder), tables.worker_outcomes(spark, folder))
+    return metrics.delivery_delay_daily(_stored(delays, "delivery-delays"))
+
+
+def news_deep_page(spark: SparkSession, folder: str) -> DataFrame:
+    articles = tables.article_archive(spark, folder)
+    return query.feed_rows(articles, _most_frequent(articles, "symbol"))

@@ -41,6 +41,8 @@ WORKER_OUTCOMES = _struct(
     ("task_seq", L, False), ("queue", S, False), ("worker", S, False), ("ok", B, False),
     ("finished_at", TS, False), ("duration_ns", L, True))
 
+QUARANTINE = _struct(("seq", L, False), ("queue", S, False), ("payload", S, False), ("reject_reason", S, False))
+
 TABLES = {
     "site_rules": SITE_RULES,
     "watchlist": WATCHLIST,
@@ -48,6 +50,7 @@ TABLES = {
     "task_log": TASK_LOG,
     "article_store": ARTICLES,
     "worker_outcomes": WORKER_OUTCOMES,
+    "article_archive": ARTICLES,
 }
 
 # Columns returned by the decoder, one row per message.

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from newsflow import schemas
 from newsflow.session import ensure_settings
@@ -122,6 +123,23 @@ def complete_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
+def is_complete(spark: SparkSession, root: str, version: int) -> bool:
+    """Whether version ``version`` below ``root`` was written to its end."""
+    fs, done = _fs(spark, f"{version_path(root, version)}/_SUCCESS")
+    return fs.exists(done)
+
+
+def read_committed(spark: SparkSession, root: str, table_root: str, schema: T.StructType) -> DataFrame:
+    """What runs wrote below ``root``, for runs whose table snapshot is complete.
+
+    A run writes its snapshot last and under the same version as everything
+    else. The snapshot's completion thus commits the run as a whole: files of a
+    run that stopped before are never read, and the next run overwrites them.
+    """
+    paths = [version_path(root, v) for v in complete_versions(spark, table_root) if is_complete(spark, root, v)]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
     versions = [v for v in complete_versions(spark, root) if before is None or v < before]
     return versions[-1] if versions else None

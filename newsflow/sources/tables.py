@@ -49,3 +49,7 @@ def article_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def worker_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "worker_outcomes")
+
+
+def article_archive(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "article_archive")

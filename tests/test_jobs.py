@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from newsflow.operators import merge, tasks
+from newsflow.operators import merge, metrics, tasks
 from newsflow.plans import jobs
 from newsflow.sources import store, tables
 
@@ -31,14 +31,56 @@ def test_consume_upsert_batch_outputs_and_rerun(spark, data_root, scale):
     quarantine = spark.read.parquet(store.version_path(out["quarantine"], 0))
     assert bag(quarantine.collect()) == bag(tasks.rejected_tasks(log).collect())
 
-    outcomes = spark.read.parquet(store.version_path(out["outcomes"], 0))
+    outcomes = jobs.read_outcomes(spark, out["outcomes"], out["articles"])
     consume = log.filter(F.col("queue") == tasks.CONSUME_QUEUE)
     assert outcomes.count() == consume.count()
-    assert outcomes.select("seq").distinct().count() == consume.count()
+    assert outcomes.select("task_seq").distinct().count() == consume.count()
     rejected_seqs = {r.seq for r in quarantine.select("seq").collect()}
-    assert {r.seq for r in outcomes.filter(~F.col("ok")).collect()} == rejected_seqs
+    assert {r.task_seq for r in outcomes.filter(~F.col("ok")).collect()} == rejected_seqs
 
-    again = jobs.consume_upsert_batch(log, got, out["articles"], out["quarantine"],
+    again = jobs.consume_upsert_batch(log, stored, out["articles"], out["quarantine"],
                                       out["outcomes"], out["work"])
-    assert store.latest_version(spark, out["articles"]) == 1
+    assert store.complete_versions(spark, out["articles"]) == [0]
+    assert store.complete_versions(spark, out["outcomes"]) == [0]
     assert bag(again.collect()) == bag(got.collect())
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_resumed_ingestion_takes_only_pending_messages(spark, data_root, scale):
+    path = folder(data_root, scale)
+    log, stored = tables.task_log(spark, path), tables.article_store(spark, path)
+    earlier = tables.worker_outcomes(spark, path)
+    root = tempfile.mkdtemp(prefix="newsflow-test-")
+    where = [f"{root}/{k}" for k in ("articles", "quarantine", "outcomes", "work")]
+    got = jobs.resume_ingest(log, stored, *where, earlier=earlier)
+    handled = {r.task_seq for r in earlier.select("task_seq").collect()}
+    pending = log.filter((F.col("queue") == tasks.CONSUME_QUEUE) & ~F.col("seq").isin(handled))
+    expected = merge.upsert_articles(stored, tasks.accepted_arrivals(pending)).drop("created_at")
+    assert 0 < pending.count() < log.count()
+    assert bag(got.drop("created_at").collect()) == bag(expected.collect())
+
+    outcomes = jobs.read_outcomes(spark, where[2], where[0])
+    assert outcomes.columns == earlier.columns
+    assert bag(outcomes.select("task_seq").collect()) == bag(pending.select("seq").collect())
+    backlog = {r.queue: r for r in metrics.task_backlog(log, earlier.unionByName(outcomes)).collect()}
+    assert backlog[tasks.CONSUME_QUEUE].pending == 0
+
+    again = jobs.resume_ingest(log, stored, *where, earlier=earlier)
+    assert bag(again.collect()) == bag(got.collect())
+    assert jobs.read_outcomes(spark, where[2], where[0]).count() == outcomes.count()
+
+
+def test_a_run_that_stopped_half_way_leaves_nothing_visible(spark, data_root, monkeypatch):
+    path = folder(data_root, "sf0.001")
+    log, stored = tables.task_log(spark, path), tables.article_store(spark, path)
+    root = tempfile.mkdtemp(prefix="newsflow-test-")
+    where = [f"{root}/{k}" for k in ("articles", "quarantine", "outcomes", "work")]
+    with monkeypatch.context() as stopped:
+        stopped.setattr(store, "write_snapshot", lambda *_, **__: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            jobs.consume_upsert_batch(log, stored, *where)
+    assert jobs.read_outcomes(spark, where[2], where[0]).isEmpty()
+    assert jobs.read_quarantine(spark, where[1], where[0]).isEmpty()
+    jobs.consume_upsert_batch(log, stored, *where)
+    consume = log.filter(F.col("queue") == tasks.CONSUME_QUEUE).count()
+    assert jobs.read_outcomes(spark, where[2], where[0]).count() == consume

@@ -144,8 +144,8 @@ def test_url_variants(spark):
                    "https://x.test": (2, ["https://x.test", "https://x.test/"])}
 
 
-def _in_place(stored, arrivals, broadcast):
-    return merge.apply_folded(stored, merge.fold_arrivals(arrivals), broadcast)
+def _in_place(stored, arrivals):
+    return merge.apply_folded(stored, merge.fold_arrivals(arrivals))
 
 
 def test_in_place_merge_equals_full_merge_on_tables(spark, data_root):
@@ -154,14 +154,12 @@ def test_in_place_merge_equals_full_merge_on_tables(spark, data_root):
         stored = tables.article_store(spark, path)
         arrivals = tasks.accepted_arrivals(tables.task_log(spark, path))
         expected = bag(merge.upsert_stored(stored, arrivals).collect())
-        for broadcast in (True, False):
-            got = _in_place(stored, arrivals, broadcast)
-            assert bag(got.collect()) == expected, (scale, broadcast)
+        assert bag(_in_place(stored, arrivals).collect()) == expected, scale
         # Three batches, each merged into the result of the one before.
         step = stored
         for lo, hi in ((0, 200), (200, 2000), (2000, 1 << 62)):
             part = arrivals.filter((F.col("seq") > lo) & (F.col("seq") <= hi))
-            step = _in_place(step, part, True)
+            step = _in_place(step, part)
         assert bag(step.collect()) == expected, scale
 
 
@@ -176,10 +174,10 @@ def test_in_place_merge_split_and_replay_do_not_matter(spark, arrivals, cut, rep
         [art(100, "s", "u2", "keep", "S9", h(0), h(-1))], schemas.ARTICLES), df.limit(0))
     at_once = merge.upsert_stored(stored, df)
     k = min(cut, len(rows))
-    first = _in_place(stored, df.filter(F.col("seq") <= k), True)
+    first = _in_place(stored, df.filter(F.col("seq") <= k))
     if replay:
-        first = _in_place(first, df.filter(F.col("seq") <= k), False)
-    split = _in_place(first, df.filter(F.col("seq") > k), True)
+        first = _in_place(first, df.filter(F.col("seq") <= k))
+    split = _in_place(first, df.filter(F.col("seq") > k))
     if replay:
-        split = _in_place(split, df.filter(F.col("seq") <= k), True)
+        split = _in_place(split, df.filter(F.col("seq") <= k))
     assert bag(split.collect()) == bag(at_once.collect())

@@ -101,8 +101,7 @@ def test_every_matched_item_is_extracted_or_incomplete(spark, data_root):
         assert (y[0], y[1]) == (matched.count(), done.count())
 
 
-@pytest.mark.parametrize("limit", [64 << 20, 0])
-def test_merge_into_snapshot_refuses_a_reused_id(spark, limit):
+def test_merge_into_snapshot_refuses_a_reused_id(spark):
     root = tempfile.mkdtemp(prefix="newsflow-test-")
     stored = spark.createDataFrame([(5, "t", "u", None, "yahoo", T, T, "S", 0)],
                                    schemas.STORED_ARTICLES)
@@ -111,11 +110,10 @@ def test_merge_into_snapshot_refuses_a_reused_id(spark, limit):
         "seq long, title string, url string, text string, site_name string, symbol string, "
         "scraped_at timestamp, published_at timestamp")
     with pytest.raises(store.ConstraintViolation, match="new id already stored"):
-        jobs.merge_into_snapshot(stored, arrivals, f"{root}/articles", 1, f"{root}/stage",
-                                 broadcast_limit=limit)
+        jobs.merge_into_snapshot(stored, arrivals, f"{root}/articles", 1, f"{root}/stage")
     assert store.latest_version(spark, f"{root}/articles") is None
     ok = arrivals.withColumn("seq", F.lit(6).cast("long"))
-    jobs.merge_into_snapshot(stored, ok, f"{root}/articles", 1, f"{root}/stage", broadcast_limit=limit)
+    jobs.merge_into_snapshot(stored, ok, f"{root}/articles", 1, f"{root}/stage")
     got = sorted((r.id, r.url, r.last_seq) for r in store.read_snapshot(spark, f"{root}/articles")
                  .collect())
     assert got == [(5, "u", 0), (6, "v", 6)]
