@@ -272,3 +272,14 @@ GROUP BY s.symbol
 """
 
 ARTICLES_ROUNDTRIP_SQL = "SELECT * FROM article_store"
+
+NEWS_DEEP_PAGE_SQL = """
+WITH hot AS (SELECT symbol FROM article_archive GROUP BY symbol ORDER BY count(*) DESC, symbol LIMIT 1),
+feed AS (
+  SELECT row_number() OVER (ORDER BY id) AS position, *, count(*) OVER () AS total
+  FROM article_archive WHERE symbol = (SELECT symbol FROM hot)),
+paged AS (SELECT *, (total + 49) // 50 AS last_page FROM feed)
+SELECT position, id, title, url, nullif(text, '') AS text, site_name, scraped_at, created_at, symbol,
+       total, last_page
+FROM paged WHERE (position - 1) // 50 + 1 = (9 * last_page + 9) // 10
+"""

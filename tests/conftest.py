@@ -13,7 +13,7 @@ import pytest
 from newsflow.session import build_session
 
 TABLES = ["site_rules", "watchlist", "listing_pages", "task_log", "article_store",
-          "worker_outcomes"]
+          "worker_outcomes", "article_archive"]
 
 
 @pytest.fixture(scope="session")

@@ -40,6 +40,7 @@ CASES = {
     "news_by_site": query.NEWS_BY_SITE_SQL,
     "news_pages_all_symbols": query.NEWS_PAGES_ALL_SYMBOLS_SQL,
     "news_pages_all_sites": query.NEWS_PAGES_ALL_SITES_SQL,
+    "news_deep_page": query.NEWS_DEEP_PAGE_SQL,
     "recent_articles_per_symbol": query.RECENT_ARTICLES_PER_SYMBOL_SQL,
     "feed_snapshot_export": query.FEED_SNAPSHOT_SQL,
     "articles_roundtrip": query.ARTICLES_ROUNDTRIP_SQL,
