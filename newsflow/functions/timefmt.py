@@ -1,8 +1,7 @@
 """RFC 3339 timestamps as built-in column expressions.
 
 Messages carry times such as ``2026-03-01T20:00:19.757669-04:00``: a full date
-and time, an optional fraction of up to nine digits, and ``Z`` or a numeric
-offset.
+and time, an optional fraction of any length, and ``Z`` or a numeric offset.
 Bare dates and other shapes are not RFC 3339 and do not parse. Parsed times are
 instants rounded half up to the microsecond. Every step is independent of the
 session time zone.
@@ -13,15 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Shape of an RFC 3339 date-time: upper-case T and Z, up to nine fraction digits.
-RFC3339 = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?"
-           r"(Z|[+-][0-9]{2}:[0-9]{2})$")
-# Parse pattern; the optional section takes one to nine fraction digits and
-# the field resolver rejects impossible dates, hour 24, second 60 and offsets
-# of a day or more.
-RFC3339_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
-# A seventh fraction digit of 5 or more rounds the truncated microsecond up.
-_ROUND_UP = r"\.[0-9]{6}[5-9]"
+# Shape of an RFC 3339 date-time: upper-case T and Z, offsets of less than a day.
+RFC3339 = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
+           r"(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])$")
 
 # Zero time of Go's time.Time, which the scraper writes for times never set.
 ZERO_TIME = "0001-01-01T00:00:00Z"
@@ -35,9 +28,14 @@ def rfc3339_to_timestamp(s: Column) -> Column:
 
     NULL when ``s`` is not an RFC 3339 date-time with valid fields.
     """
-    parsed = F.try_to_timestamp(s, F.lit(RFC3339_PATTERN))
-    bump = F.when(s.rlike(_ROUND_UP), F.lit(1)).otherwise(F.lit(0))
-    return F.when(s.rlike(RFC3339), F.timestamp_micros(F.unix_micros(parsed) + bump))
+    # Impossible dates and times of day, such as hour 24, don't parse.
+    local = F.try_to_timestamp(F.concat(F.left(s, F.lit(19)), F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
+    # The seventh digit of the fraction decides how the sixth is rounded.
+    fraction = F.rpad(F.regexp_extract(s, r"\.([0-9]{1,7})", 1), 7, "0").cast("long")
+    offset = F.regexp_replace(F.regexp_extract(s, "[+-][0-9]{2}:[0-9]{2}$", 0), ":", "")
+    minutes = F.when(offset == "", 0).otherwise((offset.cast("int") / 100).cast("int") * 60 + offset.cast("int") % 100)
+    micros = F.unix_micros(local) + F.floor((fraction + 5) / 10) - minutes.cast("long") * 60_000_000
+    return F.when(s.rlike(RFC3339), F.timestamp_micros(micros))
 
 
 def rfc3339_valid(s: Column) -> Column:

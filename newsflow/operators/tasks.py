@@ -87,6 +87,20 @@ def _string(v: Column, kind: Column) -> Column:
     return F.when(kind == "STRING", F.try_variant_get(v, "$", "string"))
 
 
+def _shortest(number: Column, style: str, most_digits: int) -> Column:
+    """``number`` in printf style ``e`` or ``f`` with as few decimals as identify it."""
+    written = F.transform(F.sequence(F.lit(0), F.lit(most_digits)), lambda digits: F.call_function(
+        "format_string", F.concat(F.lit("%."), digits.cast("string"), F.lit(style)), number))
+    return F.get(F.filter(written, lambda text: text.cast("double") == number), F.lit(0))
+
+
+def number_text(number: Column) -> Column:
+    """A double as the consumer writes it: ``5``, ``0.25``, ``1.5e+06``."""
+    size = F.abs(number)
+    plain = (size == 0) | ((size >= 0.0001) & (size < 1_000_000))
+    return F.when(plain, _shortest(number, "f", 20)).otherwise(_shortest(number, "e", 16))
+
+
 ENVELOPE_KEYS = ["type", "created_at", "id", "priority", "params"]
 ARTICLE_KEYS = {"title": "title", "url": "url", "text": "text", "site_name": "sitename",
                 "article_symbol": "symbol", "scraped_at": "scraped_at",
@@ -159,9 +173,11 @@ def decode_messages(tasks: DataFrame) -> DataFrame:
         return F.when(c("reject_reason").isNull(), col).alias(name)
 
     def param_text(v: str) -> Column:
-        # Go's %v: strings as they are, JSON null as <nil>, numbers in short form.
-        return F.when(c(f"k_{v}") == "VOID", F.lit("<nil>")).otherwise(
-            F.try_variant_get(c(v), "$", "string"))
+        # Strings as they are, JSON null as <nil>, numbers in short form.
+        is_number = c(f"k_{v}").isin(INTEGER_KINDS + ["DOUBLE"]) | c(f"k_{v}").startswith("DECIMAL")
+        return (F.when(c(f"k_{v}") == "VOID", F.lit("<nil>"))
+                .when(is_number, number_text(F.try_variant_get(c(v), "$", "double")))
+                .otherwise(F.try_variant_get(c(v), "$", "string")))
 
     decoded = F.struct(
         "reject_reason",

@@ -275,3 +275,25 @@ def test_whole_payload_and_last_spelling_count(spark, payload, accepted):
     log = spark.createDataFrame([(1, "task:consume", payload)], "seq long, queue string, payload string")
     row = tasks.decode_tasks(log).first()
     assert (row.reject_reason is None) == accepted
+
+
+def test_numbers_as_symbols(spark):
+    """A number is written with as few digits as identify it, plain or with an exponent by its size."""
+    numbers = {"0": "0", "5": "5", "-12.50": "-12.5", "1e2": "100", "0.0001": "0.0001", "0.00001": "1e-05", "999999": "999999",
+               "1000000": "1e+06", "1500000": "1.5e+06", "0.1": "0.1", "123456.789": "123456.789",
+               "12345678901234567890": "1.2345678901234567e+19", "1e21": "1e+21", "0.30000000000000004": "0.30000000000000004"}
+    rows = [(i, "task:consume", FIXTURE.replace('"symbol":"S1"', f'"symbol":{n}')) for i, n in enumerate(numbers)]
+    decoded = tasks.decode_tasks(spark.createDataFrame(rows, "seq long, queue string, payload string"))
+    assert [r.symbol for r in decoded.orderBy("seq").collect()] == list(numbers.values())
+
+
+def test_times_of_any_precision_and_offset(spark):
+    times = {"2026-03-01T20:00:19.1234565000Z": "2026-03-01 20:00:19.123457",
+             "2026-03-01T20:00:19.99999951+23:00": "2026-02-28 21:00:20",
+             "2026-03-01T20:00:19-00:30": "2026-03-01 20:30:19",
+             "2026-03-01T20:00:19+24:00": None, "2026-02-30T00:00:00Z": None, "2026-03-01T24:00:00Z": None, "2026-03-01": None}
+    rows = [(i, "task:consume", FIXTURE.replace("2024-01-01T01:00:00.123456+01:00", t)) for i, t in enumerate(times)]
+    decoded = tasks.decode_tasks(spark.createDataFrame(rows, "seq long, queue string, payload string"))
+    got = decoded.select("seq", "reject_reason", F.col("scraped_at").cast("string").alias("t")).orderBy("seq").collect()
+    assert [r.t for r in got] == list(times.values())
+    assert [r.reject_reason for r in got] == [None if t else "bad_article" for t in times.values()]
