@@ -144,7 +144,6 @@ def ingest_version(log: DataFrame, stored: DataFrame, table_root: str, quarantin
     ensure_settings(spark)
     if store.is_complete(spark, table_root, version):
         return store.read_snapshot(spark, table_root, version).select(*schemas.ARTICLE_COLUMNS)
-    finished_at = finished_at or dt.datetime.now(dt.timezone.utc)
     consume = log.filter(F.col("queue") == tasks.CONSUME_QUEUE)
     decoded_path = f"{work.rstrip('/')}/decoded/v={version}"
     # Only the quarantine needs a message's payload, so accepted rows drop it.
@@ -156,12 +155,20 @@ def ingest_version(log: DataFrame, stored: DataFrame, table_root: str, quarantin
     arrivals, rejected = tasks.validate_tasks(decoded)
 
     rejected.write.mode("overwrite").parquet(store.version_path(quarantine, version))
-    (decoded.select(F.col("seq").alias("task_seq"), "queue", F.lit(INGEST_WORKER).alias("worker"),
-                    F.col("reject_reason").isNull().alias("ok"),
+    results = decoded.select("seq", "queue", F.col("reject_reason").isNull().alias("ok"))
+    return commit_version(stored, arrivals, results, table_root, outcomes, work, version, finished_at, verified_base)
+
+
+def commit_version(stored: DataFrame, arrivals: DataFrame, results: DataFrame, table_root: str,
+                   outcomes: str, work: str, version: int, finished_at: dt.datetime | None = None,
+                   verified_base: bool = False) -> DataFrame:
+    """Write the outcomes of ``results`` (seq, queue, ok), then ``stored`` merged with ``arrivals``."""
+    spark = stored.sparkSession
+    finished_at = finished_at or dt.datetime.now(dt.timezone.utc)
+    (results.select(F.col("seq").alias("task_seq"), "queue", F.lit(INGEST_WORKER).alias("worker"), "ok",
                     F.lit(finished_at).cast("timestamp").alias("finished_at"),
                     F.lit(None).cast("long").alias("duration_ns"))
      .write.mode("overwrite").parquet(store.version_path(outcomes, version)))
-
     if verified_base:
         merge_into_snapshot(stored, arrivals, table_root, version,
                             f"{work.rstrip('/')}/delta/v={version}")
@@ -172,6 +179,36 @@ def ingest_version(log: DataFrame, stored: DataFrame, table_root: str, quarantin
     return store.read_snapshot(spark, table_root, version).select(*schemas.ARTICLE_COLUMNS)
 
 
+def recover_failed_saves(log: DataFrame, stored: DataFrame, table_root: str, outcomes: str, work: str,
+                         earlier: DataFrame, finished_at: dt.datetime | None = None) -> DataFrame:
+    """Store the articles of messages that workers handled but never saved.
+
+    A message has failed if it has outcomes (in ``earlier`` or of committed runs)
+    and none is good. It is merged into the newest snapshot below ``table_root``,
+    or into ``stored`` if there is none, unless a later message about the same url
+    was saved. Each failed message gets one good outcome, so a second run changes
+    nothing. Rejected messages and those without outcomes are left alone.
+    """
+    spark = log.sparkSession
+    ensure_settings(spark)
+    latest = store.latest_version(spark, table_root)
+    version = 0 if latest is None else latest + 1
+    known = earlier.unionByName(read_outcomes(spark, outcomes, table_root)).where(F.col("queue") == tasks.CONSUME_QUEUE)
+    handled = known.groupBy(F.col("task_seq").alias("seq")).agg(F.max("ok").alias("saved"))
+    path = f"{work.rstrip('/')}/handled/v={version}"
+    tasks.accepted_arrivals(log).join(handled, "seq").write.mode("overwrite").parquet(path)
+    messages = spark.read.parquet(path)
+    failed = messages.where("not saved")
+    base = stored if latest is None else store.read_snapshot(spark, table_root, latest)
+    if failed.isEmpty():
+        return base.select(*schemas.ARTICLE_COLUMNS)
+    last_saved = messages.where("saved").groupBy("url").agg(F.max("seq").alias("last_saved"))
+    current = failed.join(last_saved, "url", "left").where("last_saved is null or last_saved < seq")
+    results = failed.select("seq", F.lit(tasks.CONSUME_QUEUE).alias("queue"), F.lit(True).alias("ok"))
+    return commit_version(base, current.drop("saved", "last_saved"), results, table_root, outcomes, work, version,
+                          finished_at, latest is not None)
+
+
 def merge_into_snapshot(stored: DataFrame, arrivals: DataFrame, table_root: str, version: int,
                         stage: str) -> None:
     """Write snapshot ``version``: ``stored`` (a checked snapshot) merged with ``arrivals``.

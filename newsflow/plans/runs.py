@@ -57,6 +57,13 @@ def resume_ingest(spark: SparkSession, folder: str) -> DataFrame:
                               earlier=tables.worker_outcomes(spark, folder))
 
 
+def recover_failed_saves(spark: SparkSession, folder: str) -> DataFrame:
+    root = work_dir(spark, "recover_failed_saves")
+    return jobs.recover_failed_saves(tables.task_log(spark, folder), tables.article_store(spark, folder),
+                                     f"{root}/articles", f"{root}/outcomes", f"{root}/work",
+                                     tables.worker_outcomes(spark, folder))
+
+
 def rebuild_articles_from_log(spark: SparkSession, folder: str) -> DataFrame:
     root = work_dir(spark, "rebuild")
     return jobs.rebuild_articles_from_log(tables.task_log(spark, folder), f"{root}/articles",
@@ -353,3 +360,9 @@ def delivery_delay_daily(spark: SparkSession, folder: str) -> DataFrame:
 def news_deep_page(spark: SparkSession, folder: str) -> DataFrame:
     articles = tables.article_archive(spark, folder)
     return query.feed_rows(articles, _most_frequent(articles, "symbol"))
+
+
+def crawl_finds(spark: SparkSession, folder: str) -> DataFrame:
+    pages = tables.listing_pages(spark, folder)
+    extracted = extract.extract_articles(pages).select("page_id", "source", "symbol", "url", "scraped_at")
+    return stories.crawl_finds(pages, _stored(extracted, "extracted-stories"))

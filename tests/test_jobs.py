@@ -84,3 +84,31 @@ def test_a_run_that_stopped_half_way_leaves_nothing_visible(spark, data_root, mo
     jobs.consume_upsert_batch(log, stored, *where)
     consume = log.filter(F.col("queue") == tasks.CONSUME_QUEUE).count()
     assert jobs.read_outcomes(spark, where[2], where[0]).count() == consume
+
+
+def test_failed_saves_are_recovered_once(spark, data_root):
+    path = folder(data_root, "odd")
+    log, stored = tables.task_log(spark, path), tables.article_store(spark, path)
+    earlier = tables.worker_outcomes(spark, path)
+    root = tempfile.mkdtemp(prefix="newsflow-test-")
+    where = [f"{root}/{k}" for k in ("articles", "outcomes", "work")]
+    got = jobs.recover_failed_saves(log, stored, *where, earlier=earlier)
+
+    ok = {}
+    for r in earlier.where(F.col("queue") == tasks.CONSUME_QUEUE).collect():
+        ok[r.task_seq] = ok.get(r.task_seq, False) or r.ok
+    messages = tasks.to_article_rows(log).select("seq", "url").collect()
+    failed = {r.seq for r in messages if ok.get(r.seq) is False}
+    saved = {}
+    for r in messages:
+        if ok.get(r.seq):
+            saved[r.url] = max(r.seq, saved.get(r.url, 0))
+    current = [r.seq for r in messages if r.seq in failed and saved.get(r.url, 0) < r.seq]
+    assert 0 < len(current) < len(failed)
+    arrivals = tasks.accepted_arrivals(log.where(F.col("seq").isin(current)))
+    expected = merge.upsert_articles(stored, arrivals).drop("created_at")
+    assert bag(got.drop("created_at").collect()) == bag(expected.collect())
+
+    jobs.recover_failed_saves(log, stored, *where, earlier=earlier)
+    outcomes = jobs.read_outcomes(spark, where[1], where[0]).collect()
+    assert sorted(r.task_seq for r in outcomes) == sorted(failed) and all(r.ok for r in outcomes)

@@ -92,3 +92,17 @@ def test_feed_rows_at_any_depth(spark):
     for page in ((1 << 63) - 1, 1 << 58):
         assert query.feed_rows(articles, "HOT", page).count() == 0
         assert query.news_pages_all(articles, "symbol", "50", str(page)).count() == 0
+
+
+def test_crawl_finds(spark):
+    at = lambda minute: DAY + dt.timedelta(minutes=minute)
+    # Page 3 was fetched before page 2, page 4 at the same time as page 3; page 5 failed, page 6 lists nothing.
+    pages = [(1, "y", "A", at(5), 200), (2, "y", "A", at(9), 200), (3, "y", "B", at(8), 200), (4, "y", "A", at(8), 200),
+             (5, "y", "C", at(1), 500), (6, "Y", "A", at(2), 200)]
+    listed = {1: ["u", "u", "v"], 2: ["w", "x"], 3: ["w", "v"], 4: ["w"]}
+    extracted = [(p, source, symbol, url, t) for p, source, symbol, t, _ in pages for url in listed.get(p, [])]
+    found = stories.crawl_finds(
+        spark.createDataFrame(pages, "page_id long, source string, symbol string, fetched_at timestamp, status int"),
+        spark.createDataFrame(extracted, "page_id long, source string, symbol string, url string, scraped_at timestamp"))
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in found.collect()} == {
+        ("y", "A"): (3, 3, 6, 3, 1), ("y", "B"): (1, 1, 2, 1, 0), ("y", "C"): (1, 0, 0, 0, 0), ("Y", "A"): (1, 1, 0, 0, 1)}
