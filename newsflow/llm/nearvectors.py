@@ -1,10 +1,11 @@
 """Near-duplicate embeddings by random-hyperplane hashing.
 
-Each vector gets, in each of several tables, one sign bit for each of some random
-hyperplanes. Vectors at a small angle agree in all bits of at least one table
-with high probability; such candidates are compared by their exact cosine in
-double precision. Bits and tables follow from the number of vectors and the
-share of links that may be missed.
+Each vector gets a sketch, one sign bit for each of some random hyperplanes. Each
+of several tables puts it into the bucket that some of these bits name. Vectors at
+a small angle share a bucket in at least one table with high probability. Only
+sketches travel to the buckets; vectors follow where two sketches differ in few
+bits, and are compared by their exact cosine in double precision. Bits and tables
+follow from the number of vectors and the share of links that may be missed.
 
 Equal vectors are hashed once and counted. Buckets above a fixed size are split
 into blocks and compared block by block, and a task returns sums and a spanning
@@ -18,6 +19,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,20 +31,37 @@ from newsflow.llm.corpus import read_table, stage
 
 LEAST_COSINE = 0.9
 MISSED_SHARE = 0.001
-PER_BUCKET = 16
+PER_BUCKET = 1024
+SKETCH_BITS = 256
 BLOCK_ROWS = 2048
 SEED = 11
+KEYS = ["table", "size", "bucket", "left_block", "right_block"]
 
 
-def hash_plan(n: int, cosine: float = LEAST_COSINE, missed: float = MISSED_SHARE) -> tuple[int, int]:
-    """Bits and tables for ``n`` vectors.
+class Plan(NamedTuple):
+    """How many bits name a bucket, in how many tables, and how many bits of a near pair may differ."""
 
-    About ``PER_BUCKET`` unrelated vectors share a bucket, and a pair at exactly
-    ``cosine`` is missed in all tables with a probability of at most ``missed``.
+    bits: int
+    tables: int
+    most_different: int
+
+
+def hash_plan(n: int, cosine: float = LEAST_COSINE, missed: float = MISSED_SHARE) -> Plan:
+    """The plan for ``n`` vectors.
+
+    At most about ``PER_BUCKET`` unrelated vectors share a bucket, and a pair at exactly
+    ``cosine`` is missed with a probability of at most ``missed``: a tenth of that
+    because too many bits differ, the rest because no table joins the pair.
     """
-    bits = max(4, math.ceil(math.log2(max(n, 1) / PER_BUCKET))) if n > PER_BUCKET else 4
-    agree = (1 - math.acos(cosine) / math.pi) ** bits
-    return min(bits, 62), math.ceil(math.log(missed) / math.log(1 - agree))
+    bits = max(4, math.ceil(math.log2(max(n, 1) / PER_BUCKET)))
+    differ = math.acos(cosine) / math.pi
+    chance = [math.comb(SKETCH_BITS, k) * differ ** k * (1 - differ) ** (SKETCH_BITS - k) for k in range(SKETCH_BITS + 1)]
+    most = next(k for k in range(SKETCH_BITS + 1) if sum(chance[k + 1:]) <= missed / 10)
+    apart = [1 - math.comb(SKETCH_BITS - k, bits) / math.comb(SKETCH_BITS, bits) for k in range(most + 1)]
+    tables = 1
+    while sum(c * a ** tables for c, a in zip(chance, apart)) > 0.9 * missed:
+        tables += 1 + tables // 50
+    return Plan(bits, tables, most)
 
 
 def _vector(values: list | None) -> np.ndarray | None:
@@ -65,53 +84,93 @@ def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["vec_id", "node", "unit"])
 
 
-def _signatures(bits: int, tables: int, seed: int):
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _buckets(sketches: np.ndarray, plan: Plan, seed: int) -> np.ndarray:
+    """The bucket of each sketch (a row of bytes) in each table."""
+    signs = np.unpackbits(sketches, axis=1)
+    rng = np.random.default_rng(seed)
+    chosen = np.array([rng.permutation(SKETCH_BITS)[:plan.bits] for _ in range(plan.tables)])
+    buckets = np.zeros((len(signs), plan.tables), dtype=np.int64)
+    for bit in range(plan.bits):
+        buckets = 2 * buckets + signs[:, chosen[:, bit]]
+    return buckets
+
+
+def _sketches(plan: Plan, seed: int):
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes: dict[int, np.ndarray] = {}
-        weights = 1 << np.arange(bits, dtype=np.int64)
         for batch in batches:
-            rows = []
-            for unit in batch.column(2).to_pylist():
-                size = len(unit)
+            units = batch.column(2)
+            sizes = np.diff(units.offsets.to_numpy())
+            found = np.zeros((len(sizes), SKETCH_BITS // 8), dtype=np.uint8)
+            for size in np.unique(sizes):
                 if size not in planes:
-                    planes[size] = np.random.default_rng([seed, size]).standard_normal((tables * bits, size))
-                signs = (planes[size] @ np.array(unit) >= 0).reshape(tables, bits)
-                rows.append(signs @ weights)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rows, pa.list_(pa.int64()))],
-                                             names=[*batch.schema.names, "signature"])
-    return sign
-
-
-def _compare(cosine: float):
-    """Exact links among the rows of some buckets of one table."""
+                    planes[size] = np.random.default_rng([seed, size]).standard_normal((size, SKETCH_BITS))
+                rows = np.flatnonzero(sizes == size)
+                matrix = units.take(pa.array(rows)).flatten().to_numpy().reshape(-1, size)
+                found[rows] = np.packbits(matrix @ planes[size] >= 0, axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array([row.tobytes() for row in found], pa.binary()),
+                 pa.array(list(_buckets(found, plan, seed)), pa.list_(pa.int64()))],
+                names=[*batch.schema.names, "sketch", "buckets"])
+    return sketch
+
+
+def _first_meeting(buckets: np.ndarray, table: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Which of the pairs share a bucket in no table before ``table``."""
+    first = np.ones(len(i), dtype=bool)
+    for t in range(table):
+        first &= buckets[i, t] != buckets[j, t]
+    return first
+
+
+def _parts(rows: pa.Table, key: tuple, plan: Plan, seed: int):
+    """Buckets in each table of the rows of one bucket, and where its two blocks lie."""
+    sketches = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), dtype=np.uint8).reshape(len(rows), -1)
+    block = rows.column("block").to_numpy()
+    left, right = (np.flatnonzero(block == k.as_py()) for k in key[3:5])
+    return sketches, _buckets(sketches, plan, seed), left, right
+
+
+def _candidates(plan: Plan, seed: int):
+    """Rows of a bucket whose sketch is near that of another, first met here."""
+
+    def find(key: tuple, rows: pa.Table) -> pa.Table:
+        sketches, buckets, left, right = _parts(rows, key, plan, seed)
+        signs = np.unpackbits(sketches, axis=1).astype(np.float32) * 2 - 1
+        least = SKETCH_BITS - 2 * plan.most_different
+        near = np.zeros(len(rows), dtype=bool)
+        for at in range(0, len(left), 256):
+            part = left[at:at + 256]
+            i, j = np.nonzero(signs[part] @ signs[right].T >= least)
+            i, j = part[i], right[j]
+            other = i != j
+            i, j = i[other], j[other]
+            first = _first_meeting(buckets, key[0].as_py(), i, j)
+            near[i[first]] = near[j[first]] = True
+        return rows.select([*KEYS, "block", "node"]).filter(pa.array(near))
+    return find
+
+
+def _compare(cosine: float, plan: Plan, seed: int):
+    """Exact links among the candidates of one bucket."""
 
     def compare(key: tuple, rows: pa.Table) -> pa.Table:
-        table, left_block, right_block = key[0].as_py(), key[3].as_py(), key[4].as_py()
-        rows = rows.combine_chunks().sort_by("bucket")
-        array = lambda name: rows.column(name).combine_chunks().to_numpy(zero_copy_only=False)
-        matrix = lambda name: rows.column(name).combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-        node, copies, bucket, block = array("node"), array("copies"), array("bucket"), array("block")
-        units, signature = matrix("unit"), matrix("signature")
+        rows = rows.combine_chunks()
+        _, buckets, left, right = _parts(rows, key, plan, seed)
+        node, copies = rows.column("node").to_numpy(), rows.column("copies").to_numpy()
+        units = rows.column("unit").combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
         links, root = np.zeros(len(rows), dtype=np.int64), np.arange(len(rows))
-        edges = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
-        for a, b in zip(edges, np.append(edges[1:], len(rows))):
-            left = a + np.flatnonzero(block[a:b] == left_block)
-            right = a + np.flatnonzero(block[a:b] == right_block)
-            pairs = []
-            for at in range(0, len(left), 256):
-                part = left[at:at + 256]
-                i, j = np.nonzero(units[part] @ units[right].T >= cosine)
-                i, j = part[i], right[j]
-                near = i < j if left_block == right_block else np.ones(len(i), dtype=bool)
-                # A pair that met in an earlier table was counted there.
-                for t in range(table):
-                    near &= signature[i, t] != signature[j, t]
-                i, j = i[near], j[near]
-                np.add.at(links, i, copies[j])
-                np.add.at(links, j, copies[i])
-                pairs.append(join_trees(root, i, j))
-            while any(pairs):  # roots may still move after later parts
-                pairs = [join_trees(root, np.arange(a, b), root[a:b].copy())]
+        for at in range(0, len(left), 256):
+            part = left[at:at + 256]
+            i, j = np.nonzero(units[part] @ units[right].T >= cosine)
+            i, j = part[i], right[j]
+            near = i < j if key[3] == key[4] else np.ones(len(i), dtype=bool)
+            i, j = i[near], j[near]
+            first = _first_meeting(buckets, key[0].as_py(), i, j)
+            i, j = i[first], j[first]
+            np.add.at(links, i, copies[j])
+            np.add.at(links, j, copies[i])
+            join_trees(root, i, j)
         linked = np.flatnonzero(links)
         return pa.table({"node": node[linked], "links": links[linked], "other": node[root[linked]]})
     return compare
@@ -125,25 +184,28 @@ def near_vectors(vectors: DataFrame, cosine: float = LEAST_COSINE, missed: float
     distinct = classes.where("node is not null").groupBy("node").agg(
         F.count(F.lit(1)).alias("copies"), F.first("unit").alias("unit"))
     distinct = stage(distinct, "vectors")
-    bits, tables = hash_plan(distinct.count(), cosine, missed)
-    signed = distinct.mapInArrow(_signatures(bits, tables, seed),
-                                 "node long, copies long, unit array<double>, signature array<long>")
-    signed = stage(signed, "signatures")
+    plan = hash_plan(distinct.count(), cosine, missed)
+    signed = stage(distinct.mapInArrow(
+        _sketches(plan, seed), "node long, copies long, unit array<double>, sketch binary, buckets array<long>"), "sketches")
 
     keys = ["table", "size", "bucket"]
     size = F.size("unit").alias("size")
-    sizes = (signed.select(size, F.posexplode("signature").alias("table", "bucket"))
+    sizes = (signed.select(size, F.posexplode("buckets").alias("table", "bucket"))
              .groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
              .select(*keys, F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks")))
-    placed = (signed.select("*", size, F.posexplode("signature").alias("table", "bucket"))
+    # Each two blocks of a large bucket are compared by a call of their own.
+    placed = (signed.select("node", "sketch", size, F.posexplode("buckets").alias("table", "bucket"))
               .join(stage(sizes, "buckets"), keys)
               .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    # Small buckets share a task call; a large one has a call for each two blocks.
-    several = F.when(F.col("blocks") > 1, F.col("bucket")).otherwise(-1 - F.shiftright("bucket", 5))
-    groups = placed.groupBy("table", "size", several.alias("buckets"),
-                            F.least("block", "other").alias("left_block"), F.greatest("block", "other").alias("right_block"))
-    found = stage(groups.applyInArrow(_compare(cosine), "node long, links long, other long"), "vector-links")
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .select(*keys, F.least("block", "other").alias("left_block"),
+                      F.greatest("block", "other").alias("right_block"), "block", "node", "sketch"))
+    near = stage(placed.groupBy(*KEYS).applyInArrow(
+        _candidates(plan, seed), "table int, size int, bucket long, left_block int, right_block int, block int, node long"),
+        "vector-candidates")
+    found = (near.join(signed.select("node", "copies", "unit", "sketch"), "node").groupBy(*KEYS)
+             .applyInArrow(_compare(cosine, plan, seed), "node long, links long, other long"))
+    found = stage(found, "vector-links")
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     joined = components(found.select(F.col("node").alias("a"), F.col("other").alias("b")))
