@@ -16,10 +16,9 @@ map-side, so a story that arrives very often costs one row per task, not one
 per arrival.
 
 For a small batch merged into a table already unique on url,
-:func:`fold_arrivals` and :func:`apply_folded` give the same result without
-moving the stored rows: the batch is folded per URL (a shuffle of the batch
-alone), stored rows are updated through a left join with the fold, and new
-URLs are appended.
+:func:`fold_arrivals` and :func:`changes_of` give what the batch changes, one row
+per URL, and :func:`with_changes` merges such changes into the table when it is
+read. Together they give the same result, and writing moves the batch alone.
 """
 
 from __future__ import annotations
@@ -169,15 +168,28 @@ def folded_rows(folded: DataFrame) -> DataFrame:
         v["k"].alias("last_seq"))
 
 
-def new_urls(stored: DataFrame, folded: DataFrame) -> DataFrame:
-    """Folded arrivals of URLs ``stored`` does not hold, as stored rows."""
-    held = stored.select("url").join(folded.select("url"), "url", "left_semi")
-    return folded_rows(folded).join(held, "url", "left_anti")
+def changes_of(stored: DataFrame, folded: DataFrame) -> DataFrame:
+    """What folded arrivals change in ``stored``: rows of :data:`schemas.CHANGES`."""
+    held = stored.select("url").join(folded.select("url"), "url", "left_semi").withColumn("held", F.lit(True))
+    rows = folded_rows(folded).join(held, "url", "left")
 
+    def if_new(c):
+        return F.when(F.col("held").isNull(), F.col(c)).alias(c)
+    return rows.select(*[if_new(c) if c in ("id", "created_at") else c for c in schemas.CHANGES.fieldNames()])
 
-def apply_folded(stored: DataFrame, folded: DataFrame) -> DataFrame:
-    """Stored rows updated in place plus new URLs; same result as :func:`upsert_stored`."""
-    return updated_in_place(stored, folded).unionByName(new_urls(stored, folded))
+
+def with_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """``stored`` after all ``changes`` of later versions, in any order; keeps ``last_seq``.
+
+    The changes are folded per URL. Stored rows stay where they are and take newer
+    values through a left join; a URL that some change brought in is appended.
+    """
+    folded = changes.groupBy("url").agg(
+        F.max("id").alias("id"), F.max("created_at").alias("created_at"),
+        F.max_by(F.struct(F.col("last_seq").alias("k"), *MUTABLE), "last_seq").alias("version"))
+    new = folded.filter(F.col("id").isNotNull()).select(
+        "id", "url", "created_at", *[F.col(f"version.{c}").alias(c) for c in MUTABLE], F.col("version.k").alias("last_seq"))
+    return updated_in_place(stored, folded).unionByName(new)
 
 
 def upsert_articles(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -311,6 +323,61 @@ def url_version_history(arrivals: DataFrame, slice_size: int = HISTORY_SLICE) ->
         .alias("symbol_changed"))
 
 
+STATE = ["title", "text", "site_name", "symbol"]
+
+
+def article_history(stored: DataFrame, arrivals: DataFrame, slice_size: int = HISTORY_SLICE) -> DataFrame:
+    """Every state each article has had: the table as of any message can be filtered from it.
+
+    A state holds from message ``from_seq`` (NULL: from the start) until before
+    ``to_seq`` (NULL: still). Arrivals that change none of title, text, site_name and
+    symbol begin no state. As in :func:`url_version_history`, arrivals are compared
+    within slices of the log, and the slices of a URL through one row each.
+    """
+    values = F.struct(*STATE).alias("values")
+    # Stored rows come before every message, in a slice of their own.
+    rows = stored.select("url", F.col("id").alias("stored_id"), F.lit(None).cast("long").alias("seq"),
+                         F.lit(-1).cast("long").alias("slice"), values)
+    rows = rows.unionByName(arrivals.select(
+        "url", F.lit(None).cast("long").alias("stored_id"), "seq",
+        F.floor(F.col("seq") / F.lit(slice_size)).cast("long").alias("slice"), values))
+
+    local = Window.partitionBy("url", "slice").orderBy("seq")
+    opening = F.row_number().over(local) == 1
+    changed = (rows.select("*", opening.alias("opening"), F.lag("values").over(local).alias("previous"))
+               .filter(F.col("opening") | ~F.col("values").eqNullSafe(F.col("previous")))
+               .select("*", F.row_number().over(local).alias("number"), F.lead("seq").over(local).alias("next_seq"),
+                       F.count(F.lit(1)).over(Window.partitionBy("url", "slice")).alias("changes"),
+                       F.last("values").over(local.rowsBetween(0, Window.unboundedFollowing)).alias("closing"))
+               .drop("previous"))
+
+    # The first row of a slice begins a state only if it differs from the last of the slice before.
+    across = Window.partitionBy("url").orderBy("slice")
+    every = Window.partitionBy("url")
+    before = F.lag("closing").over(across)
+    slices = (changed.filter("opening")
+              .select("url", "slice", "changes", "stored_id", "seq", "next_seq",
+                      (before.isNull() | ~F.col("values").eqNullSafe(before)).alias("begins"))
+              .withColumn("states", F.col("changes") - F.when(F.col("begins"), 0).otherwise(1))
+              .select("url", "slice", "begins",
+                      F.coalesce(F.max("stored_id").over(every), F.min("seq").over(every)).alias("id"),
+                      (F.coalesce(F.sum("states").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+                       - F.when(F.col("begins"), 0).otherwise(1)).alias("earlier"),
+                      F.first(F.when(F.col("begins"), F.col("seq")).otherwise(F.col("next_seq")), ignorenulls=True)
+                      .over(across.rowsBetween(1, Window.unboundedFollowing)).alias("next_slice_seq")))
+    return (changed.join(slices, ["url", "slice"]).filter(~F.col("opening") | F.col("begins"))
+            .select("url", (F.col("earlier") + F.col("number")).cast("long").alias("state"), "id",
+                    F.col("seq").alias("from_seq"), F.coalesce("next_seq", "next_slice_seq").alias("to_seq"),
+                    *[F.col(f"values.{c}").alias(c) for c in STATE]))
+
+
+def as_of(history: DataFrame, seq: int) -> DataFrame:
+    """The articles of :func:`article_history` as they stood after message ``seq``."""
+    return (history.filter((F.col("from_seq").isNull() | (F.col("from_seq") <= seq))
+                           & (F.col("to_seq").isNull() | (F.col("to_seq") > seq)))
+            .select("id", "url", *STATE))
+
+
 _URL_PARTS = r"^([A-Za-z][A-Za-z0-9+.\-]*://)([^/?#]*)([^?#]*)"
 
 

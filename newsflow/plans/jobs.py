@@ -25,6 +25,10 @@ from newsflow.sources.http import MAX_DELAY_S, Transport, fetch_pages, http_get
 
 INGEST_WORKER = "batch_ingest"
 
+# Every this many versions the article table is written whole and sorted. Versions
+# between hold only changes, which readers merge.
+COMPACT_EVERY = 32
+
 
 def queue_folder(task_root: str, queue: str) -> str:
     """Folder of one queue below ``task_root``: ``task:consume`` lives in ``consume``."""
@@ -100,8 +104,9 @@ def resume_ingest(log: DataFrame, stored: DataFrame, table_root: str, quarantine
     base = stored if latest is None else store.read_snapshot(spark, table_root, latest)
     if pending.isEmpty():
         return base.select(*schemas.ARTICLE_COLUMNS)
-    return ingest_version(pending, base, table_root, quarantine, outcomes, work,
-                          0 if latest is None else latest + 1, finished_at, latest is not None)
+    version = 0 if latest is None else latest + 1
+    return ingest_version(pending, base, table_root, quarantine, outcomes, work, version, finished_at,
+                          version % COMPACT_EVERY > 0)
 
 
 def consume_upsert_batch(log: DataFrame, stored: DataFrame, table_root: str, quarantine: str,
@@ -136,9 +141,9 @@ def ingest_version(log: DataFrame, stored: DataFrame, table_root: str, quarantin
 
     ``verified_base`` says ``stored`` is a snapshot this engine wrote, so it
     already meets the table's constraints: the batch is then merged by
-    :func:`merge_into_snapshot`, which checks only what the batch adds and
-    leaves the stored rows where they are. Otherwise the whole merged table
-    is checked and laid out again.
+    :func:`merge_into_snapshot`, which checks and writes only what the batch
+    changes. Otherwise, and after ``COMPACT_EVERY`` such versions, the whole merged
+    table is checked and laid out again.
     """
     spark = log.sparkSession
     ensure_settings(spark)
@@ -206,34 +211,32 @@ def recover_failed_saves(log: DataFrame, stored: DataFrame, table_root: str, out
     current = failed.join(last_saved, "url", "left").where("last_saved is null or last_saved < seq")
     results = failed.select("seq", F.lit(tasks.CONSUME_QUEUE).alias("queue"), F.lit(True).alias("ok"))
     return commit_version(base, current.drop("saved", "last_saved"), results, table_root, outcomes, work, version,
-                          finished_at, latest is not None)
+                          finished_at, version % COMPACT_EVERY > 0)
 
 
 def merge_into_snapshot(stored: DataFrame, arrivals: DataFrame, table_root: str, version: int,
                         stage: str) -> None:
-    """Write snapshot ``version``: ``stored`` (a checked snapshot) merged with ``arrivals``.
+    """Write version ``version``: what ``arrivals`` change in ``stored``, the version before.
 
     The arrivals are folded per URL and staged, so Spark knows how many there are
-    when it picks the joins with the stored table. Before anything is written, the
-    fold is checked for NULLs where the table forbids them, and the staged new
-    URLs for ids a stored row already uses (the URLs are new by construction).
+    when it picks the joins with the stored table. Only changed rows are written;
+    readers merge them. Before that, they are checked for NULLs where the table
+    forbids them, and new ones for ids a stored row already uses.
     """
     spark = stored.sparkSession
-    folded_path, new_path = f"{stage}/folded", f"{stage}/new"
+    folded_path, changes_path = f"{stage}/folded", f"{stage}/changes"
     merge.fold_arrivals(arrivals).write.mode("overwrite").parquet(folded_path)
     folded = spark.read.parquet(folded_path)
-    merge.new_urls(stored, folded).write.mode("overwrite").parquet(new_path)
-    new = spark.read.schema(schemas.STORED_ARTICLES).parquet(new_path)
+    merge.changes_of(stored, folded).write.mode("overwrite").parquet(changes_path)
+    changes = spark.read.schema(schemas.CHANGES).parquet(changes_path)
     found = store.null_counts(merge.folded_rows(folded))
-    reused = stored.select("id").join(new.select("id"), "id", "left_semi").limit(1).count()
+    reused = stored.select("id").join(changes.select("id"), "id", "left_semi").limit(1).count()
     if reused:
         found["new id already stored"] = reused
     if found:
         detail = ", ".join(f"{k}: {v}" for k, v in sorted(found.items()))
         raise store.ConstraintViolation(f"article table refused ({detail})")
-    table = merge.updated_in_place(stored, folded).unionByName(new)
-    (table.write.mode("overwrite").option("parquet.bloom.filter.enabled#url", "true")
-     .parquet(store.version_path(table_root, version)))
+    store.write_changes(changes, table_root, version)
 
 
 def rebuild_articles_from_log(log: DataFrame, table_root: str, quarantine: str, outcomes: str,

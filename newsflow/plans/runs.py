@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsflow.operators import (coverage, crawl, extract, merge, metrics, query, stories,
+from newsflow.operators import (coverage, crawl, extract, merge, metrics, query, search, stories,
                                 tasks as task_ops)
 from newsflow.plans import jobs
 from newsflow.session import work_dir
@@ -366,3 +366,13 @@ def crawl_finds(spark: SparkSession, folder: str) -> DataFrame:
     pages = tables.listing_pages(spark, folder)
     extracted = extract.extract_articles(pages).select("page_id", "source", "symbol", "url", "scraped_at")
     return stories.crawl_finds(pages, _stored(extracted, "extracted-stories"))
+
+
+def article_history(spark: SparkSession, folder: str) -> DataFrame:
+    arrivals = _stored(_arrivals(spark, folder).select("seq", "url", *merge.STATE), "history-arrivals")
+    return _stored(merge.article_history(tables.article_store(spark, folder), arrivals), "article-history")
+
+
+def company_news(spark: SparkSession, folder: str) -> DataFrame:
+    articles, names = tables.article_store(spark, folder), search.company_names(tables.watchlist(spark, folder))
+    return search.company_news(articles, names, _stored(search.word_weights(articles, names), "word-weights"))

@@ -37,6 +37,10 @@ ARTICLES = _struct(
 # merge order-independent under replay and is dropped from every result.
 STORED_ARTICLES = T.StructType(ARTICLES.fields + [T.StructField("last_seq", L, False)])
 
+# A changed article: the columns that arrivals set. New articles also have id and
+# created_at; where these are NULL, the stored ones stay.
+CHANGES = T.StructType([T.StructField(f.name, f.dataType) for f in STORED_ARTICLES.fields])
+
 WORKER_OUTCOMES = _struct(
     ("task_seq", L, False), ("queue", S, False), ("worker", S, False), ("ok", B, False),
     ("finished_at", TS, False), ("duration_ns", L, True))

@@ -7,8 +7,9 @@ constraints (every column but ``text`` set, ``url`` and ``id`` unique) and
 refuses the write on a violation, leaving nothing behind.
 
 Merges never overwrite the folder they read. Each merge writes a new version
-folder ``v=<n>`` below the table root and marks it complete with Spark's
-``_SUCCESS`` file; readers take the newest complete version. Re-running a
+folder and marks it complete with Spark's ``_SUCCESS`` file; readers take the
+newest complete version. ``v=<n>`` below the table root holds the whole table,
+``changes/v=<n>`` only the rows that differ from version ``n - 1``. Re-running a
 version overwrites only that half-written folder, so a replayed batch is
 harmless.
 """
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsflow import schemas
+from newsflow.operators import merge
 from newsflow.session import ensure_settings
 
 NOT_NULL = [f.name for f in schemas.ARTICLES.fields if not f.nullable]
@@ -108,8 +110,17 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v={version:0{VERSION_DIGITS}d}"
 
 
+def changes_root(root: str) -> str:
+    """Where versions that only change an earlier one are kept."""
+    return f"{root.rstrip('/')}/changes"
+
+
 def complete_versions(spark: SparkSession, root: str) -> list[int]:
-    """Versions below ``root`` whose write finished, ascending."""
+    """Versions below ``root`` whose write finished, ascending, whole ones and changes."""
+    return sorted({*_finished(spark, root), *_finished(spark, changes_root(root))})
+
+
+def _finished(spark: SparkSession, root: str) -> list[int]:
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
@@ -120,13 +131,16 @@ def complete_versions(spark: SparkSession, root: str) -> list[int]:
             done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
             if fs.exists(done):
                 out.append(int(name[2:]))
-    return sorted(out)
+    return out
 
 
 def is_complete(spark: SparkSession, root: str, version: int) -> bool:
     """Whether version ``version`` below ``root`` was written to its end."""
-    fs, done = _fs(spark, f"{version_path(root, version)}/_SUCCESS")
-    return fs.exists(done)
+    for place in (root, changes_root(root)):
+        fs, done = _fs(spark, f"{version_path(place, version)}/_SUCCESS")
+        if fs.exists(done):
+            return True
+    return False
 
 
 def read_committed(spark: SparkSession, root: str, table_root: str, schema: T.StructType) -> DataFrame:
@@ -146,11 +160,26 @@ def latest_version(spark: SparkSession, root: str, before: int | None = None) ->
 
 
 def read_snapshot(spark: SparkSession, root: str, version: int | None = None) -> DataFrame | None:
-    """The newest complete snapshot (or ``version``) in stored form, None if there is none."""
+    """The newest complete snapshot (or ``version``) in stored form, None if there is none.
+
+    A version is either the whole table or what changed since the version before.
+    The last whole table up to ``version`` is read and the changes after it are
+    merged in; they are few, as the table is written whole from time to time.
+    """
     version = latest_version(spark, root) if version is None else version
     if version is None:
         return None
-    return read_articles(spark, version_path(root, version), with_last_seq=True)
+    whole = max((v for v in _finished(spark, root) if v <= version), default=None)
+    if whole is None:
+        raise ValueError(f"no whole table up to version {version} below {root}")
+    table = read_articles(spark, version_path(root, whole), with_last_seq=True)
+    changes = [version_path(changes_root(root), v) for v in _finished(spark, changes_root(root)) if whole < v <= version]
+    return merge.with_changes(table, spark.read.schema(schemas.CHANGES).parquet(*changes)) if changes else table
+
+
+def write_changes(changes: DataFrame, root: str, version: int) -> None:
+    """Write what ``version`` changes in the version before; overwrites a partial attempt."""
+    changes.write.mode("overwrite").parquet(version_path(changes_root(root), version))
 
 
 def write_snapshot(df: DataFrame, root: str, version: int, stage: str | None = None,

@@ -145,7 +145,7 @@ def test_url_variants(spark):
 
 
 def _in_place(stored, arrivals):
-    return merge.apply_folded(stored, merge.fold_arrivals(arrivals))
+    return merge.with_changes(stored, merge.changes_of(stored, merge.fold_arrivals(arrivals)))
 
 
 def test_in_place_merge_equals_full_merge_on_tables(spark, data_root):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from newsflow.operators import coverage, crawl, metrics, query
+from newsflow.operators import coverage, crawl, metrics, query, search
 from newsflow.plans import runs
 
 from conftest import bag, duck, folder
@@ -44,6 +44,7 @@ CASES = {
     "recent_articles_per_symbol": query.RECENT_ARTICLES_PER_SYMBOL_SQL,
     "feed_snapshot_export": query.FEED_SNAPSHOT_SQL,
     "articles_roundtrip": query.ARTICLES_ROUNDTRIP_SQL,
+    "company_news": search.COMPANY_NEWS_SQL,
 }
 
 

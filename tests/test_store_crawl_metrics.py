@@ -109,9 +109,10 @@ def test_merge_into_snapshot_refuses_a_reused_id(spark):
         [(5, "n", "v", None, "yahoo", "S", T, None)],
         "seq long, title string, url string, text string, site_name string, symbol string, "
         "scraped_at timestamp, published_at timestamp")
+    store.write_snapshot(stored, f"{root}/articles", 0)
     with pytest.raises(store.ConstraintViolation, match="new id already stored"):
         jobs.merge_into_snapshot(stored, arrivals, f"{root}/articles", 1, f"{root}/stage")
-    assert store.latest_version(spark, f"{root}/articles") is None
+    assert store.latest_version(spark, f"{root}/articles") == 0
     ok = arrivals.withColumn("seq", F.lit(6).cast("long"))
     jobs.merge_into_snapshot(stored, ok, f"{root}/articles", 1, f"{root}/stage")
     got = sorted((r.id, r.url, r.last_seq) for r in store.read_snapshot(spark, f"{root}/articles")
@@ -127,6 +128,7 @@ def test_merge_into_snapshot_of_an_empty_batch_keeps_the_table(spark):
     arrivals = spark.createDataFrame(
         [], "seq long, title string, url string, text string, site_name string, symbol string, "
             "scraped_at timestamp, published_at timestamp")
+    store.write_snapshot(stored, f"{root}/articles", 3)
     jobs.merge_into_snapshot(stored, arrivals, f"{root}/articles", 4, f"{root}/stage")
     back = store.read_snapshot(spark, f"{root}/articles", 4)
     assert bag(back.collect()) == bag(stored.collect())
