@@ -66,8 +66,10 @@ def company_news(articles: DataFrame, names: DataFrame, weights: DataFrame, best
     """
     searches = searched_words(weights, names, best)
     held = weights.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("word", "weight"))).alias("held"))
+    # The names go to the articles: shuffled by word, each article would travel with
+    # all its weights once for every word it holds.
     found = (held.select("id", "held", F.explode(F.map_keys("held")).alias("word"))
-             .join(searches.select("*", F.explode("searched").alias("word")), "word")
+             .join(F.broadcast(searches.select("*", F.explode("searched").alias("word"))), "word")
              # An article that holds several searched words counts at the first of them.
              .filter(F.col("word") == F.element_at(
                  F.filter("searched", lambda w: F.map_contains_key(F.col("held"), w)), 1)))
