@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from newsflow.functions import timefmt
 from newsflow.operators import extract, tasks
 from newsflow.sources import tables
 
@@ -297,3 +298,19 @@ def test_times_of_any_precision_and_offset(spark):
     got = decoded.select("seq", "reject_reason", F.col("scraped_at").cast("string").alias("t")).orderBy("seq").collect()
     assert [r.t for r in got] == list(times.values())
     assert [r.reject_reason for r in got] == [None if t else "bad_article" for t in times.values()]
+
+
+def test_a_payload_is_parsed_once(spark):
+    log = spark.createDataFrame([(1, tasks.CONSUME_QUEUE, "{}")], "seq long, queue string, payload string")
+    plan = tasks.decode_messages(log)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson(") == 1
+
+
+def test_cast_times_equal_times_read_by_fields(spark):
+    texts = ["0000-01-01T00:00:00Z", "0001-01-01T00:00:00Z", "0001-01-01T00:00:00+17:59", "2024-02-30T00:00:00Z",
+             "2024-02-29T24:00:00Z", "2024-02-29T23:59:60Z", "1582-10-10T00:00:00Z", "1969-12-31T23:59:59.5Z",
+             "2024-01-01T00:00:00.123456-04:30", "2024-01-01T00:00:00.1234567Z", "2024-01-01T00:00:00+23:00"]
+    times = spark.createDataFrame([(t,) for t in texts], "t string")
+    both = times.select("t", timefmt.rfc3339_to_timestamp(F.col("t")).alias("a"), timefmt._by_fields(F.col("t")).alias("b"))
+    assert both.where("not (a <=> b)").count() == 0
+    assert both.where("a is not null").count() == 8
